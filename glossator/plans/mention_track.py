@@ -43,16 +43,19 @@ def _twin_ignored(matched, t_matched, tag, t_tag, mid, tid) -> F.Column:
 class MentionTrack:
     """Shared intermediate tables of track-1 scoring for one corpus folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fold: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, fold: bool = False, skip_failed: bool = True):
         self.spark = spark
         self.corpus = Corpus(spark, data_dir)
         self.fold = fold
+        self.skip_failed = skip_failed
 
     # ---- gold side -------------------------------------------------------
     @cached_property
     def failed(self) -> DataFrame:
         c = self.corpus
-        return failed_documents(c.mentions, c.spans, c.entities)
+        if not self.skip_failed:
+            return c.docs.select("doc_id").limit(0)
+        return materialize(failed_documents(c.mentions, c.spans, c.entities), "failed")
 
     @cached_property
     def docs(self) -> DataFrame:
