@@ -41,15 +41,15 @@ def arg_weight(role: F.Column) -> F.Column:
     return expr.otherwise(F.lit(1.0))
 
 
-def fact_arguments(facts: DataFrame) -> DataFrame:
+def fact_arguments(facts: DataFrame, keys=("fact_id", "doc_id", "label")) -> DataFrame:
     """One row per argument alternative: role, kind (entity, span, string), ref id, value.
 
     ``value`` is the text after the ``obj<id>``/``span<id>`` prefix, or the literal,
     lower-cased with ``ё`` as ``е`` and trimmed.
     """
-    args = facts.select("fact_id", "doc_id", "label", F.lower(F.trim("type")).alias("tag"),
-                        F.posexplode("args").alias("arg_ord", "a"))
-    alts = args.select("fact_id", "doc_id", "label", "tag", "arg_ord",
+    keys = list(keys)
+    args = facts.select(*keys, F.lower(F.trim("type")).alias("tag"), F.posexplode("args").alias("arg_ord", "a"))
+    alts = args.select(*keys, "tag", "arg_ord",
                        role_name(F.col("a.role")).alias("role"),
                        F.posexplode(F.split(F.coalesce(F.col("a.value"), F.lit("")), "\\|")).alias("alt_ord", "part"))
     part = F.trim(F.col("part"))
@@ -58,7 +58,7 @@ def fact_arguments(facts: DataFrame) -> DataFrame:
     ref = F.when(ent, F.regexp_extract(part, "^obj([0-9]+)", 1)).when(spn, F.regexp_extract(part, "^span([0-9]+)", 1))
     rest = F.when(F.instr(part, " ") > 0, F.expr("substr(trim(part), instr(trim(part), ' ') + 1)")).otherwise(F.lit(""))
     return alts.select(
-        "fact_id", "doc_id", "label", "tag", "arg_ord", "alt_ord", "role",
+        *keys, "tag", "arg_ord", "alt_ord", "role",
         F.when(ent, F.lit("entity")).when(spn, F.lit("span")).otherwise(F.lit("string")).alias("kind"),
         ref.cast("bigint").alias("ref_id"),
         light_normalize(F.when(ent | spn, rest).otherwise(part)).alias("value"),
