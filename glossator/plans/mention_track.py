@@ -43,11 +43,15 @@ def _twin_ignored(matched, t_matched, tag, t_tag, mid, tid) -> F.Column:
 class MentionTrack:
     """Shared intermediate tables of track-1 scoring for one corpus folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fold: bool = False, skip_failed: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, fold: bool = False, skip_failed: bool = True,
+                 answers: DataFrame | None = None):
+        """``answers`` replaces the submitted lines with ready track-1 records
+        ``(system, doc_name, ord, tag, start, length)``, e.g. a model's output."""
         self.spark = spark
         self.corpus = Corpus(spark, data_dir)
         self.fold = fold
         self.skip_failed = skip_failed
+        self.answers = answers
 
     # ---- gold side -------------------------------------------------------
     @cached_property
@@ -100,12 +104,18 @@ class MentionTrack:
     @cached_property
     def answered(self) -> DataFrame:
         """(system, doc_id, doc_name) for every current track-1 file on a gold document."""
-        files = current_lines(self.corpus.answer_lines, track=1).select("system", "doc_name").distinct()
+        if self.answers is not None:
+            files = self.answers.select("system", "doc_name").distinct()
+        else:
+            files = current_lines(self.corpus.answer_lines, track=1).select("system", "doc_name").distinct()
         return files.join(self.docs.select("doc_id", "doc_name"), "doc_name")
 
     @cached_property
     def responses(self) -> DataFrame:
-        recs, _ = mention_responses(self.corpus.answer_lines)
+        if self.answers is not None:
+            recs = self.answers
+        else:
+            recs, _ = mention_responses(self.corpus.answer_lines)
         recs = recs.withColumn("tag", M.fold_tag(F.col("tag"), self.fold))
         return materialize(recs.join(self.docs.select("doc_id", "doc_name"), "doc_name"))
 
