@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glossator.session import materialize
+
 
 
 def rank_within(df: DataFrame, group: list[str], order: list[str], out: str = "pos") -> DataFrame:
@@ -27,8 +29,10 @@ def rank_within(df: DataFrame, group: list[str], order: list[str], out: str = "p
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    # Both branches below read the same range exchange, and a recomputed range
-    # partition is sorted by a total order, so the ids are stable across retries.
+    # Partition ids and row ids depend on the physical layout (adaptive execution
+    # may coalesce partitions differently for each consumer), so they are written
+    # once to the shared folder and both branches below read that copy.
+    tagged = materialize(tagged, "ranked")
     chunks = tagged.groupBy(*group, "_pid").agg(
         F.min("_mid").alias("_first_mid"), F.count("*").alias("_n")
     )

@@ -16,3 +16,15 @@ def test_rank_within_matches_row_number(spark):
     want = df.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
     assert got.select("id", "pos").exceptAll(want.select("id", "pos")).count() == 0
     assert got.count() == 5000
+
+
+def test_rank_within_keeps_every_row_on_real_tokens(spark, mid_dir):
+    from glossator.operators.tokens import positioned_tokens
+    from glossator.tables import Corpus
+
+    tokens = Corpus(spark, mid_dir).tokens
+    pos = positioned_tokens(tokens)
+    assert pos.count() == tokens.count()
+    w = Window.partitionBy("doc_id").orderBy("start", "token_id")
+    want = tokens.select("token_id", (F.row_number().over(w) - 1).cast("int").alias("pos"))
+    assert pos.select("token_id", "pos").exceptAll(want).count() == 0
