@@ -23,7 +23,7 @@ from glossator.operators.quarantine import drop_failed, failed_documents
 from glossator.operators.tokens import flag_tokens, positioned_tokens
 from glossator.session import materialize
 from glossator.sources.submissions import current_lines, entity_responses
-from glossator.tables import Corpus
+from glossator.tables import Corpus, failed_document_ids, flagged_tokens
 
 ENTITY_TAGS = ("per", "loc", "org")
 RESPONSE_TAGS = ("per", "loc", "org", "locorg")
@@ -43,7 +43,7 @@ class EntityTrack:
         c = self.corpus
         if not self.skip_failed:
             return c.docs.select("doc_id").limit(0)
-        return materialize(failed_documents(c.mentions, c.spans, c.entities), "failed")
+        return failed_document_ids(self.spark, self.corpus.root)
 
     @cached_property
     def entities(self) -> DataFrame:
@@ -69,7 +69,7 @@ class EntityTrack:
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return materialize(flag_tokens(positioned_tokens(self.corpus.tokens)), "tokens")
+        return flagged_tokens(self.spark, self.corpus.root)
 
     @cached_property
     def quoted(self) -> DataFrame:

@@ -24,7 +24,7 @@ from glossator.operators.quarantine import drop_failed, failed_documents
 from glossator.operators.tokens import flag_tokens, positioned_tokens
 from glossator.session import materialize, ship_package
 from glossator.sources.submissions import current_lines, fact_responses
-from glossator.tables import Corpus
+from glossator.tables import Corpus, failed_document_ids, flagged_tokens
 
 OVERALL = "overall"
 
@@ -45,7 +45,7 @@ class FactTrack:
         c = self.corpus
         if not self.skip_failed:
             return c.docs.select("doc_id").limit(0)
-        return materialize(failed_documents(c.mentions, c.spans, c.entities), "failed")
+        return failed_document_ids(self.spark, self.corpus.root)
 
     @cached_property
     def args(self) -> DataFrame:
@@ -53,7 +53,7 @@ class FactTrack:
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return materialize(flag_tokens(positioned_tokens(self.corpus.tokens)), "tokens")
+        return flagged_tokens(self.spark, self.corpus.root)
 
     @cached_property
     def slots(self) -> DataFrame:

@@ -25,7 +25,7 @@ from glossator.operators.quarantine import drop_failed, failed_documents
 from glossator.operators.tokens import flag_tokens, positioned_tokens
 from glossator.sources.submissions import current_lines, mention_responses
 from glossator.session import materialize
-from glossator.tables import Corpus
+from glossator.tables import Corpus, failed_document_ids, flagged_tokens
 
 OVERALL = "overall"
 
@@ -59,7 +59,7 @@ class MentionTrack:
         c = self.corpus
         if not self.skip_failed:
             return c.docs.select("doc_id").limit(0)
-        return materialize(failed_documents(c.mentions, c.spans, c.entities), "failed")
+        return failed_document_ids(self.spark, self.corpus.root)
 
     @cached_property
     def docs(self) -> DataFrame:
@@ -67,7 +67,7 @@ class MentionTrack:
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return materialize(flag_tokens(positioned_tokens(self.corpus.tokens)))
+        return flagged_tokens(self.spark, self.corpus.root)
 
     @cached_property
     def all_mention_tokens(self) -> DataFrame:

@@ -68,3 +68,37 @@ class Corpus:
     @property
     def job_titles(self) -> DataFrame:
         return self.table("job_titles")
+
+
+_SHARED: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def shared_table(spark: SparkSession, data_dir: str, key: str, build) -> DataFrame:
+    """A derived table computed once per application and corpus folder.
+
+    ``build()`` returns a DataFrame that is written to the shared checkpoint folder;
+    later jobs of the same application on the same folder read that copy.  The
+    corpus tables are read-only inputs, so the copy stays valid for the session.
+    """
+    from glossator.session import materialize
+
+    k = (spark.sparkContext.applicationId, data_dir.rstrip("/"), key)
+    if k not in _SHARED:
+        _SHARED[k] = materialize(build(), key)
+    return _SHARED[k]
+
+
+def flagged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens with document position, neighbours and punctuation flags (shared)."""
+    from glossator.operators.tokens import flag_tokens, positioned_tokens
+
+    return shared_table(spark, data_dir, "tokens",
+                        lambda: flag_tokens(positioned_tokens(Corpus(spark, data_dir).tokens)))
+
+
+def failed_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of gold documents whose annotations fail to resolve (shared)."""
+    from glossator.operators.quarantine import failed_documents
+
+    c = Corpus(spark, data_dir)
+    return shared_table(spark, data_dir, "failed", lambda: failed_documents(c.mentions, c.spans, c.entities))
