@@ -192,6 +192,9 @@ def _block_records(lines: DataFrame, track: int) -> DataFrame:
 def entity_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Track-2 answers: one row per attribute line of each entity block.
 
+    ``ent_ord`` is the 0-based rank of the block in its file and ``attr_ord`` the
+    0-based rank of the line in its block (the type line is rank 0).
+
     The block's first line names the type (``locorg`` counts as ``loc``); each later
     line splits at its first colon into a name and a fully normalised value.  A line
     without a colon makes the whole file an error.
@@ -209,7 +212,7 @@ def entity_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "doc_name",
         F.col("block").cast("int").alias("ent_ord"),
         F.when(tag == "locorg", F.lit("loc")).otherwise(tag).alias("tag"),
-        (F.col("in_block") - 1).cast("int").alias("attr_ord"),
+        F.col("in_block").cast("int").alias("attr_ord"),
         F.lower(F.trim(F.substring_index(F.col("text"), ":", 1))).alias("name"),
         full_normalize(F.expr("substr(text, colon + 1)")).alias("value"),
     )
@@ -219,6 +222,9 @@ def entity_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def fact_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Track-3 answers: one row per argument line of each fact block.
 
+    ``fact_ord`` is the block rank and ``arg_ord`` the line rank in the block
+    (the type line is rank 0), both 0-based.
+
     Every line after the type line must hold exactly one colon, else the whole
     file is an error.
     """
@@ -234,7 +240,7 @@ def fact_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "doc_name",
         F.col("block").cast("int").alias("fact_ord"),
         F.lower(F.btrim(F.col("type_line"), F.lit(TYPE_LINE_STRIP))).alias("tag"),
-        (F.col("in_block") - 1).cast("int").alias("arg_ord"),
+        F.col("in_block").cast("int").alias("arg_ord"),
         full_normalize(F.col("parts")[0]).alias("role"),
         full_normalize(F.col("parts")[1]).alias("value"),
     )

@@ -50,7 +50,7 @@ def test_entity_and_fact_blocks(spark):
     ]
     ents, bad = S.entity_responses(lines(spark, rows))
     got = sorted((r["ent_ord"], r["tag"], r["attr_ord"], r["name"], r["value"]) for r in ents.collect())
-    assert got == [(0, "loc", 0, "name", '"acme": ltd'), (1, "per", 0, "firstname1", "ann")]
+    assert got == [(0, "loc", 1, "name", '"acme": ltd'), (1, "per", 1, "firstname1", "ann")]
     assert bad.count() == 0
     facts, _ = S.fact_responses(lines(spark, rows))
     assert [(r["tag"], r["role"], r["value"]) for r in facts.collect()] == [("meeting", "participant", "ann")]
