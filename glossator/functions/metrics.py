@@ -45,3 +45,8 @@ def prf_tuple(tp_gold: float, tp_response: float, n_gold: float, n_response: flo
     if n_gold + n_response == 0:
         return p, r, 1.0
     return p, r, (2 * p * r / (p + r) if p + r > 0 else 0.0)
+
+
+def with_labels(df: DataFrame, column: str, labels) -> DataFrame:
+    """One copy of each row per label in a fixed list (a grid without a join)."""
+    return df.select("*", F.explode(F.array(*[F.lit(x) for x in labels])).alias(column))

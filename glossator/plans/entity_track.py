@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glossator.functions.metrics import with_prf
+from glossator.functions.metrics import with_labels, with_prf
 from glossator.functions.text import strip_trailing_digits
 from glossator.operators import entities as E
 from glossator.operators.matching import match_one_to_one
@@ -156,8 +156,7 @@ class EntityTrack:
         return per_tag.unionByName(overall)
 
     def corpus_metrics(self, counters: DataFrame) -> DataFrame:
-        tags = self.spark.createDataFrame([(t,) for t in ENTITY_TAGS + (OVERALL,)], "tag string")
-        grid = self.answered.select("system").distinct().crossJoin(F.broadcast(tags))
+        grid = with_labels(self.answered.select("system").distinct(), "tag", ENTITY_TAGS + (OVERALL,))
         sums = counters.groupBy("system", "tag").agg(
             F.sum("tp").alias("tp"), F.sum("n_gold").alias("n_gold"), F.sum("n_response").alias("n_response"))
         out = grid.join(sums, ["system", "tag"], "left").select(

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glossator.functions.metrics import with_prf
+from glossator.functions.metrics import with_labels, with_prf
 from glossator.functions.text import full_normalize, light_normalize
 from glossator.operators import entities as E
 from glossator.operators import facts as FA
@@ -198,8 +198,7 @@ class FactTrack:
     def corpus_metrics(self) -> DataFrame:
         c = self.counters()
         per = c.groupBy("system", "tag").agg(*[F.sum(x).alias(x) for x in ("tp_gold", "tp_response", "n_gold", "n_response")])
-        tags = self.spark.createDataFrame([(t,) for t in FA.SCORED_FACT_TYPES], "tag string")
-        grid = self.answered.select("system").distinct().crossJoin(F.broadcast(tags))
+        grid = with_labels(self.answered.select("system").distinct(), "tag", FA.SCORED_FACT_TYPES)
         per = grid.join(per, ["system", "tag"], "left").fillna(0, ["tp_gold", "tp_response", "n_gold", "n_response"])
         overall = per.groupBy("system").agg(*[F.sum(x).alias(x) for x in ("tp_gold", "tp_response", "n_gold", "n_response")]
                                             ).withColumn("tag", F.lit(OVERALL))

@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glossator.functions.metrics import with_prf
+from glossator.functions.metrics import with_labels, with_prf
 from glossator.operators import mentions as M
 from glossator.operators.matching import match_one_to_one
 from glossator.operators.quarantine import drop_failed, failed_documents
@@ -238,9 +238,7 @@ class MentionTrack:
 
     def corpus_metrics(self, counters: DataFrame) -> DataFrame:
         """Sum document counters per (system, tag); every tag and ``overall`` appear."""
-        tags = self.spark.createDataFrame([(t,) for t in self.tags() + (OVERALL,)], "tag string")
-        systems = self.answered.select("system").distinct()
-        grid = systems.crossJoin(F.broadcast(tags))
+        grid = with_labels(self.answered.select("system").distinct(), "tag", self.tags() + (OVERALL,))
         sums = counters.groupBy("system", "tag").agg(
             F.sum("tp").alias("tp"), F.sum("n_gold").alias("n_gold"), F.sum("n_response").alias("n_response"))
         out = grid.join(sums, ["system", "tag"], "left").select(
