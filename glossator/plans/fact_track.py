@@ -158,7 +158,8 @@ class FactTrack:
             "system", "doc_id", "tag", "fact_id", "fact_ord").distinct()
 
     @cached_property
-    def solved(self) -> DataFrame:
+    def solver_input(self) -> DataFrame:
+        """Gold arguments, answer arguments, argument links and candidates of every group with a candidate."""
         groups = self.candidates.select("system", "doc_id", "tag").distinct()
         gsys = self.answered.select("system", "doc_id").join(self.gold_facts, "doc_id").join(groups, ["system", "doc_id", "tag"])
         g_rows = gsys.join(self.gold_args, "fact_id", "left").select(
@@ -177,8 +178,12 @@ class FactTrack:
             "system", "doc_id", "tag", F.lit("c").alias("kind"), "fact_id", "fact_ord",
             F.lit(None).cast("int").alias("g_arg"), F.lit(None).cast("int").alias("r_arg"),
             F.lit(None).cast("double").alias("weight"), F.lit(False).alias("ignored"))
-        rows = g_rows.unionByName(r_rows).unionByName(l_rows).unionByName(c_rows)
+        return g_rows.unionByName(r_rows).unionByName(l_rows).unionByName(c_rows)
+
+    @cached_property
+    def solved(self) -> DataFrame:
         ship_package(self.spark)
+        rows = self.solver_input
         return materialize(rows.groupBy("system", "doc_id", "tag").applyInPandas(solve_fact_group, SOLVER_OUTPUT),
                            "fact_solution")
 
