@@ -207,16 +207,38 @@ def person_name_variants(slots: DataFrame, resolved: DataFrame) -> DataFrame:
     return g.select("entity_id", "doc_id", F.explode(forms).alias("variant")).distinct()
 
 
+def _deletions(c: F.Column) -> F.Column:
+    """Every string made by deleting one character of ``c`` (empty array for an empty string)."""
+    return F.when(F.length(c) == 0, F.array().cast("array<string>")).otherwise(
+        F.transform(F.sequence(F.lit(1), F.length(c)),
+                    lambda i: F.concat(F.substr(c, F.lit(1), i - 1), F.substr(c, i + 1, F.length(c)))))
+
+
+def deletion_variants(c: F.Column) -> F.Column:
+    """The string and its variants with up to 1 deletion, or up to 2 from 7 characters on.
+
+    Two strings within the edit limit always share a variant: a string of 6 or
+    fewer characters can only meet partners of up to 8 characters (limit 1), while
+    from 7 characters on a partner may be long enough for limit 2.
+    """
+    one = _deletions(c)
+    two = F.flatten(F.transform(one, lambda t: _deletions(t)))
+    return F.array_distinct(F.when(F.length(c) >= 7, F.concat(F.array(c), one, two))
+                            .otherwise(F.concat(F.array(c), one)))
+
+
 def fuzzy_pairs(left: DataFrame, right: DataFrame, keys: list[str], lval: str, rval: str) -> DataFrame:
     """Rows of ``left`` and ``right`` agreeing on ``keys`` whose values are fuzzy-equal.
 
-    Candidate pairs are limited by an equi-join on the keys plus the value length:
-    the left side is exploded over the lengths within the edit bound, so only values
-    of compatible length meet, and the bounded edit distance runs on those alone.
+    Candidates come from an equi-join on the keys plus a shared deletion variant
+    (symmetric-deletion blocking), which is exact for edit distances up to 2 and
+    never pairs values merely because they have similar lengths; the bounded
+    edit distance then checks each candidate once.
     """
-    l = left.withColumn("_len", F.explode(F.sequence(F.length(lval) - MAX_EDITS, F.length(lval) + MAX_EDITS)))
-    r = right.withColumn("_len", F.length(rval))
-    j = l.join(r, keys + ["_len"]).drop("_len")
+    lv = left.select("*", F.explode(deletion_variants(F.col(lval))).alias("_v"))
+    rv = right.select("*", F.explode(deletion_variants(F.col(rval))).alias("_v"))
+    # a pair sharing several variants is found several times; identical rows collapse
+    j = lv.join(rv, keys + ["_v"]).drop("_v").dropDuplicates()
     d = bounded_distance(F.col(lval), F.col(rval))
     return j.withColumn("distance", d).filter(
         (F.col("distance") >= 0) & (F.col("distance") <= edit_limit(F.col(lval), F.col(rval))))
