@@ -34,9 +34,14 @@ def distinct_lines(stream: DataFrame) -> DataFrame:
     return stream.withWatermark("received_at", REDELIVERY_DELAY).dropDuplicatesWithinWatermark(["line_id"])
 
 
-def _run_to_table(df: DataFrame, spark: SparkSession, label: str, mode: str) -> str:
-    """Run a streaming frame to completion into a Parquet table; return its path."""
-    out = scratch_path(spark, label)
+def _run_to_table(df: DataFrame, spark: SparkSession, label: str, mode: str, state_dir: str | None = None) -> str:
+    """Run a streaming frame over all available input into a Parquet table; return its path.
+
+    With ``state_dir`` the table and the stream checkpoint live there, so a later
+    run (or a run restarted after a failure) continues from the recorded offsets
+    and state instead of starting over.
+    """
+    out = f"{state_dir.rstrip('/')}/{label}" if state_dir else scratch_path(spark, label)
     ckpt = out + "-checkpoint"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +62,7 @@ def _latest_state(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     return res.withColumn("rn", F.row_number().over(w)).filter("rn = 1").drop("rn", "batch")
 
 
-def hourly_submission_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_submission_volume(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Lines, files and late lines per system, track and hour of receipt, read as a stream.
 
     The stream keeps a state row per (system, track, hour, file version) in update
@@ -69,7 +74,7 @@ def hourly_submission_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     per_file = lines.groupBy("system", "track", F.date_trunc("hour", "received_at").alias("window_start"),
                              "doc_name", "submitted_at").agg(
         F.count("*").alias("n_lines"), F.count_if(late).alias("n_late"))
-    out = _run_to_table(per_file, spark, "hourly_volume", "update")
+    out = _run_to_table(per_file, spark, "hourly_volume", "update", state_dir)
     state = _latest_state(spark, out, keys)
     return state.groupBy("system", "track", "window_start").agg(
         F.sum("n_lines").cast("bigint").alias("n_lines"), F.count("*").cast("bigint").alias("n_files"),
@@ -77,7 +82,8 @@ def hourly_submission_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         "system", F.col("track").cast("int"), "window_start", "n_lines", "n_files", "n_late")
 
 
-def stream_submission_status(spark: SparkSession, data_dir: str, deadline: dt.datetime = DEADLINE) -> DataFrame:
+def stream_submission_status(spark: SparkSession, data_dir: str, deadline: dt.datetime = DEADLINE,
+                             state_dir: str | None = None) -> DataFrame:
     """Per system and track: documents, files, superseded and late files, current lines.
 
     The stream keeps one state row per file version ``(system, track, doc_name,
@@ -87,7 +93,7 @@ def stream_submission_status(spark: SparkSession, data_dir: str, deadline: dt.da
     lines = distinct_lines(line_stream(spark, data_dir))
     files = lines.groupBy("system", "track", "doc_name", "submitted_at").agg(
         F.count("*").alias("n_lines"), F.max("received_at").alias("last_received"))
-    out = _run_to_table(files, spark, "submission_status", "update")
+    out = _run_to_table(files, spark, "submission_status", "update", state_dir)
     from pyspark.sql import Window
 
     state = _latest_state(spark, out, ["system", "track", "doc_name", "submitted_at"])
