@@ -128,7 +128,8 @@ class EntityTrack:
         return j.withColumn("quality", F.when(den > 0, F.col("tp") / den).otherwise(0.0)).withColumn(
             "mode", F.lit(mode))
 
-    def counters(self, mode: str) -> DataFrame:
+    def outcomes(self, mode: str) -> tuple[DataFrame, DataFrame]:
+        """Per system: gold entities with their matched answer and quality, and unmatched answers."""
         pairs = materialize(self.pair_scores(mode), "entity_pairs")
         gold = self.answered.select("system", "doc_id").join(self.gold, "doc_id").select(
             "system", "doc_id", F.col("entity_id").alias("mention_id"), "tag",
@@ -139,14 +140,18 @@ class EntityTrack:
         matches = materialize(match_one_to_one(gold, resp, edges), "entity_matches")
         g = gold.join(matches.select("system", "mention_id", "ord"), ["system", "mention_id"], "left").join(
             edges.select("system", "mention_id", "ord", "quality"), ["system", "mention_id", "ord"], "left")
+        unmatched = resp.join(matches.select("system", "doc_id", "ord"), ["system", "doc_id", "ord"], "left_anti")
+        return g, unmatched
+
+    def counters(self, mode: str) -> DataFrame:
+        g, unmatched = self.outcomes(mode)
         sk = ["system", "doc_id"]
         gt = g.groupBy(*sk, "tag").agg(
             F.sum(F.when(F.col("ord").isNotNull() & ~F.col("static_ignored"), F.col("quality")).otherwise(0.0))
             .alias("tp"),
             F.count_if(F.col("ord").isNotNull() & ~F.col("static_ignored")).alias("n_rel"),
             F.count_if(F.col("ord").isNull() & ~F.col("static_ignored")).alias("n_unm_gold"))
-        r = resp.join(matches.select("system", "doc_id", "ord"), sk + ["ord"], "left_anti").groupBy(
-            *sk, "tag").agg(F.count("*").alias("n_unm_resp"))
+        r = unmatched.groupBy(*sk, "tag").agg(F.count("*").alias("n_unm_resp"))
         per_tag = gt.join(r, sk + ["tag"], "full_outer").select(
             *sk, "tag", F.coalesce("tp", F.lit(0.0)).alias("tp"),
             (F.coalesce("n_rel", F.lit(0)) + F.coalesce("n_unm_gold", F.lit(0))).alias("n_gold"),
