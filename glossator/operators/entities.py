@@ -207,38 +207,59 @@ def person_name_variants(slots: DataFrame, resolved: DataFrame) -> DataFrame:
     return g.select("entity_id", "doc_id", F.explode(forms).alias("variant")).distinct()
 
 
-def _deletions(c: F.Column) -> F.Column:
-    """Every string made by deleting one character of ``c`` (empty array for an empty string)."""
-    return F.when(F.length(c) == 0, F.array().cast("array<string>")).otherwise(
-        F.transform(F.sequence(F.lit(1), F.length(c)),
-                    lambda i: F.concat(F.substr(c, F.lit(1), i - 1), F.substr(c, i + 1, F.length(c)))))
+# Largest edit limit in use, and the segment count for a string of a given length:
+# a string of 7 or more characters may meet a partner long enough for limit 2.
+SHIFT = MAX_EDITS
 
 
-def deletion_variants(c: F.Column) -> F.Column:
-    """The string and its variants with up to 1 deletion, or up to 2 from 7 characters on.
+def _n_segments(length: str) -> str:
+    return f"IF({length} >= 7, 3, 2)"
 
-    Two strings within the edit limit always share a variant: a string of 6 or
-    fewer characters can only meet partners of up to 8 characters (limit 1), while
-    from 7 characters on a partner may be long enough for limit 2.
+
+def _segments(value: str) -> F.Column:
+    """The string cut into 2 or 3 near-equal segments: (length, index, text)."""
+    n = _n_segments(f"length({value})")
+    return F.expr(
+        f"transform(sequence(0, {n} - 1), i -> named_struct("
+        f"'la', length({value}), 'si', i, "
+        f"'seg', substring({value}, (i * length({value})) div {n} + 1, "
+        f"((i + 1) * length({value})) div {n} - (i * length({value})) div {n})))"
+    )
+
+
+def _probes(value: str) -> F.Column:
+    """Substrings of ``value`` where a segment of any partner within the limit could sit.
+
+    For every partner length within the limit, every segment of that length's
+    split and every shift up to the limit, the substring at that place is a probe.
     """
-    one = _deletions(c)
-    two = F.flatten(F.transform(one, lambda t: _deletions(t)))
-    return F.array_distinct(F.when(F.length(c) >= 7, F.concat(F.array(c), one, two))
-                            .otherwise(F.concat(F.array(c), one)))
+    n = _n_segments("L")
+    st = f"((i * L) div {n})"
+    ln = f"(((i + 1) * L) div {n} - {st})"
+    return F.expr(
+        f"array_distinct(flatten(transform(sequence(greatest(length({value}) - {SHIFT}, 0), length({value}) + {SHIFT}), "
+        f"L -> flatten(transform(sequence(0, {n} - 1), i -> transform("
+        f"filter(sequence(-{SHIFT}, {SHIFT}), d -> {st} + d >= 0 AND {st} + d + {ln} <= length({value})), "
+        f"d -> named_struct('la', L, 'si', i, 'seg', substring({value}, {st} + d + 1, {ln}))))))))"
+    )
 
 
 def fuzzy_pairs(left: DataFrame, right: DataFrame, keys: list[str], lval: str, rval: str) -> DataFrame:
     """Rows of ``left`` and ``right`` agreeing on ``keys`` whose values are fuzzy-equal.
 
-    Candidates come from an equi-join on the keys plus a shared deletion variant
-    (symmetric-deletion blocking), which is exact for edit distances up to 2 and
-    never pairs values merely because they have similar lengths; the bounded
-    edit distance then checks each candidate once.
+    Candidates come from segment blocking: each left value is cut into 2 or 3
+    segments (more than the edit limit), so a partner within the limit holds one
+    segment unchanged, shifted by at most the limit.  Each right value emits the
+    substrings at every such place (a fixed number per value, whatever its length),
+    and the equi-join on keys plus (length, segment index, text) finds every
+    qualifying pair.  The bounded edit distance then checks each candidate.
     """
-    lv = left.select("*", F.explode(deletion_variants(F.col(lval))).alias("_v"))
-    rv = right.select("*", F.explode(deletion_variants(F.col(rval))).alias("_v"))
-    # a pair sharing several variants is found several times; identical rows collapse
-    j = lv.join(rv, keys + ["_v"]).drop("_v").dropDuplicates()
+    lv = left.select("*", F.explode(_segments(f"`{lval}`")).alias("_b"))
+    rv = right.select("*", F.explode(_probes(f"`{rval}`")).alias("_b"))
+    lv = lv.select("*", F.col("_b.la").alias("_la"), F.col("_b.si").alias("_si"), F.col("_b.seg").alias("_seg")).drop("_b")
+    rv = rv.select("*", F.col("_b.la").alias("_la"), F.col("_b.si").alias("_si"), F.col("_b.seg").alias("_seg")).drop("_b")
+    # a pair sharing several segments is found several times; identical rows collapse
+    j = lv.join(rv, keys + ["_la", "_si", "_seg"]).drop("_la", "_si", "_seg").dropDuplicates()
     d = bounded_distance(F.col(lval), F.col(rval))
     return j.withColumn("distance", d).filter(
         (F.col("distance") >= 0) & (F.col("distance") <= edit_limit(F.col(lval), F.col(rval))))

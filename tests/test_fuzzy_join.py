@@ -39,6 +39,8 @@ def test_blocking_is_exact(spark):
                 else:
                     t[k] = rng.choice("абвx")
             words.add("".join(t))
+    for _ in range(60):
+        words.add("".join(rng.choice("абвгx ") for _ in range(rng.randint(0, 14))))
     words = sorted(words)
     left = spark.createDataFrame([("k", w) for w in words], "key string, a string")
     right = spark.createDataFrame([("k", w) for w in words], "key string, b string")
