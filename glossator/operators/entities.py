@@ -244,7 +244,8 @@ def _probes(value: str) -> F.Column:
     )
 
 
-def fuzzy_pairs(left: DataFrame, right: DataFrame, keys: list[str], lval: str, rval: str) -> DataFrame:
+def fuzzy_pairs(left: DataFrame, right: DataFrame, keys: list[str], lval: str, rval: str,
+                probe: str = "left") -> DataFrame:
     """Rows of ``left`` and ``right`` agreeing on ``keys`` whose values are fuzzy-equal.
 
     Candidates come from segment blocking: each left value is cut into 2 or 3
@@ -253,9 +254,15 @@ def fuzzy_pairs(left: DataFrame, right: DataFrame, keys: list[str], lval: str, r
     substrings at every such place (a fixed number per value, whatever its length),
     and the equi-join on keys plus (length, segment index, text) finds every
     qualifying pair.  The bounded edit distance then checks each candidate.
+    ``probe`` names the side that emits probes; it should be the smaller one (the
+    relation is symmetric, so either choice finds the same pairs).
     """
-    lv = left.select("*", F.explode(_segments(f"`{lval}`")).alias("_b"))
-    rv = right.select("*", F.explode(_probes(f"`{rval}`")).alias("_b"))
+    if probe == "left":
+        lv = left.select("*", F.explode(_probes(f"`{lval}`")).alias("_b"))
+        rv = right.select("*", F.explode(_segments(f"`{rval}`")).alias("_b"))
+    else:
+        lv = left.select("*", F.explode(_segments(f"`{lval}`")).alias("_b"))
+        rv = right.select("*", F.explode(_probes(f"`{rval}`")).alias("_b"))
     lv = lv.select("*", F.col("_b.la").alias("_la"), F.col("_b.si").alias("_si"), F.col("_b.seg").alias("_seg")).drop("_b")
     rv = rv.select("*", F.col("_b.la").alias("_la"), F.col("_b.si").alias("_si"), F.col("_b.seg").alias("_seg")).drop("_b")
     # a pair sharing several segments is found several times; identical rows collapse

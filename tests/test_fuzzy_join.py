@@ -44,6 +44,7 @@ def test_blocking_is_exact(spark):
     words = sorted(words)
     left = spark.createDataFrame([("k", w) for w in words], "key string, a string")
     right = spark.createDataFrame([("k", w) for w in words], "key string, b string")
-    got = {(r["a"], r["b"]) for r in fuzzy_pairs(left, right, ["key"], "a", "b").collect()}
     want = {(a, b) for a, b in itertools.product(words, words) if lev(a, b) <= limit(a, b)}
-    assert got == want
+    for side in ("left", "right"):
+        got = {(r["a"], r["b"]) for r in fuzzy_pairs(left, right, ["key"], "a", "b", probe=side).collect()}
+        assert got == want, side
