@@ -183,7 +183,10 @@ class FactTrack:
     @cached_property
     def solved(self) -> DataFrame:
         ship_package(self.spark)
-        rows = self.solver_input
+        # the search is CPU-bound Python on a small input: spread the groups over
+        # every core with an explicit partition count, which adaptive execution keeps
+        n = 2 * self.spark.sparkContext.defaultParallelism
+        rows = self.solver_input.repartition(n, "system", "doc_id", "tag")
         return materialize(rows.groupBy("system", "doc_id", "tag").applyInPandas(solve_fact_group, SOLVER_OUTPUT),
                            "fact_solution")
 
