@@ -19,8 +19,7 @@ from glossator.functions.metrics import with_labels, with_prf
 from glossator.functions.text import strip_trailing_digits
 from glossator.operators import entities as E
 from glossator.operators.matching import match_one_to_one
-from glossator.operators.quarantine import drop_failed, failed_documents
-from glossator.operators.tokens import flag_tokens, positioned_tokens
+from glossator.operators.quarantine import drop_failed
 from glossator.session import materialize
 from glossator.sources.submissions import current_lines, entity_responses
 from glossator.tables import Corpus, failed_document_ids, flagged_tokens

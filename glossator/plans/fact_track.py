@@ -19,9 +19,8 @@ from glossator.operators import entities as E
 from glossator.operators import facts as FA
 from glossator.operators import mentions as M
 from glossator.operators.entities import fuzzy_pairs
-from glossator.operators.fact_matching import SOLVER_INPUT, SOLVER_OUTPUT, solve_fact_group
-from glossator.operators.quarantine import drop_failed, failed_documents
-from glossator.operators.tokens import flag_tokens, positioned_tokens
+from glossator.operators.fact_matching import SOLVER_OUTPUT, solve_fact_group
+from glossator.operators.quarantine import drop_failed
 from glossator.session import materialize, ship_package
 from glossator.sources.submissions import current_lines, fact_responses
 from glossator.tables import Corpus, failed_document_ids, flagged_tokens

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from glossator.functions.metrics import with_labels, with_prf
 from glossator.operators import mentions as M
 from glossator.operators.matching import match_one_to_one
-from glossator.operators.quarantine import drop_failed, failed_documents
-from glossator.operators.tokens import flag_tokens, positioned_tokens
+from glossator.operators.quarantine import drop_failed
 from glossator.sources.submissions import current_lines, mention_responses
 from glossator.session import materialize
 from glossator.tables import Corpus, failed_document_ids, flagged_tokens
