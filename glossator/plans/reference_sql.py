@@ -27,4 +27,8 @@ JOB_SQL = {
     "cap_per_class": "first_samples_per_language",
     "resolve_entities": "entity_members",
     "mention_tokens": "mention_token_sets",
+    "nest_by_tokens": "token_set_nesting",
+    "nest_by_interval": "extent_nesting",
+    "ingest_submissions": "current_answer_files",
+    "read_mention_responses": "mention_answer_records",
 }
