@@ -31,4 +31,5 @@ JOB_SQL = {
     "nest_by_interval": "extent_nesting",
     "ingest_submissions": "current_answer_files",
     "read_mention_responses": "mention_answer_records",
+    "strict_mention_prf": "exact_boundary_prf",
 }
