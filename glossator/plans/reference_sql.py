@@ -32,4 +32,6 @@ JOB_SQL = {
     "ingest_submissions": "current_answer_files",
     "read_mention_responses": "mention_answer_records",
     "strict_mention_prf": "exact_boundary_prf",
+    "merge_attributes": "attribute_slots",
+    "select_facts": "fact_modes",
 }
