@@ -71,7 +71,9 @@ def hourly_submission_volume(spark: SparkSession, data_dir: str, state_dir: str
     lines = distinct_lines(line_stream(spark, data_dir))
     late = F.col("submitted_at") > deadline_literal(DEADLINE)
     keys = ["system", "track", "window_start", "doc_name", "submitted_at"]
-    per_file = lines.groupBy("system", "track", F.date_trunc("hour", "received_at").alias("window_start"),
+    # truncate on epoch seconds, so the hour is the UTC hour whatever the session time zone
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+    per_file = lines.groupBy("system", "track", hour.alias("window_start"),
                              "doc_name", "submitted_at").agg(
         F.count("*").alias("n_lines"), F.count_if(late).alias("n_late"))
     out = _run_to_table(per_file, spark, "hourly_volume", "update", state_dir)
