@@ -54,3 +54,23 @@ def test_entity_and_fact_blocks(spark):
     assert bad.count() == 0
     facts, _ = S.fact_responses(lines(spark, rows))
     assert [(r["tag"], r["role"], r["value"]) for r in facts.collect()] == [("meeting", "participant", "ann")]
+
+
+def test_stored_records_are_replaced_not_appended(spark):
+    import tempfile
+
+    from glossator.plans.submission_jobs import store_submissions
+
+    rows = [
+        (1, "s1", 1, "book_1", 1, "PER 0 3", T0, T0),
+        (2, "s2", 1, "book_1", 1, "ORG 4 3", T0, T0),
+    ]
+    out = tempfile.mkdtemp(prefix="glossator-store-")
+    store_submissions(lines(spark, rows), out)
+    store_submissions(lines(spark, rows), out)
+    assert spark.read.parquet(f"{out}/mention_records").count() == 2
+    # s1 sends the file again later: its partition is replaced, s2 is untouched
+    again = rows + [(3, "s1", 1, "book_1", 1, "LOC 0 3", LATE, LATE)]
+    store_submissions(lines(spark, again), out)
+    got = sorted((r["system"], r["tag"]) for r in spark.read.parquet(f"{out}/mention_records").collect())
+    assert got == [("s1", "loc"), ("s2", "org")]
