@@ -9,8 +9,6 @@ tokens it wholly contains, less punctuation glued to a neighbour.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,9 +251,6 @@ def align_intervals(responses: DataFrame, docs: DataFrame, tokens_flagged: DataF
     return r.select(*rk, "doc_id", "tag").join(hits, rk, "left")
 
 
-def union_all(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
 
 def score_mention_pairs(gold_toks: DataFrame, resp_toks: DataFrame) -> DataFrame:
     """Token-overlap scores of same-document, same-tag gold/answer pairs sharing a token.
