@@ -274,3 +274,50 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     out = c.select("system", "doc_name", "doc_id", "tag", "tp",
                    F.col("n_gold").cast("bigint"), F.col("n_response").cast("bigint"))
     return with_prf(out, "tp", "tp", "n_gold", "n_response")
+
+
+ERROR_CATEGORIES = ("exact", "type", "boundary", "type_and_boundary", "spurious", "missed")
+
+
+def mention_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per system, track-1 answers and gold mentions sorted into error kinds.
+
+    An answer is ``exact`` when some gold mention has its tag and token set,
+    ``type`` when a gold mention has its token set under another tag,
+    ``boundary`` when it overlaps a gold mention of its tag without equal sets,
+    ``type_and_boundary`` when it overlaps only gold of other tags, and
+    ``spurious`` when it covers no gold token.  Gold mentions that no answer of the
+    system touches are ``missed``.  Overlaps come from an equi-join on
+    ``(doc_id, token_id)``; nothing is compared pairwise beyond shared tokens.
+    """
+    t = MentionTrack(spark, data_dir)
+    rt = t.response_tokens.filter(F.col("doc_id").isNotNull()).select(
+        "system", "doc_id", "ord", F.col("tag").alias("r_tag"), "token_id")
+    answers = rt.groupBy("system", "doc_id", "ord", "r_tag").agg(F.count("token_id").alias("n_r"))
+    gt = t.gold_tokens.select("mention_id", "doc_id", F.col("tag").alias("g_tag"), "token_id")
+    gsize = gt.groupBy("mention_id").agg(F.count("*").alias("n_g"))
+    shared = (
+        rt.filter(F.col("token_id").isNotNull()).join(gt, ["doc_id", "token_id"])
+        .groupBy("system", "doc_id", "ord", "r_tag", "mention_id", "g_tag").agg(F.count("*").alias("n_s"))
+        .join(gsize, "mention_id")
+    )
+    per_pair = shared.join(answers, ["system", "doc_id", "ord", "r_tag"]).select(
+        "system", "doc_id", "ord", "mention_id",
+        ((F.col("n_s") == F.col("n_r")) & (F.col("n_s") == F.col("n_g"))).alias("equal"),
+        (F.col("g_tag") == F.col("r_tag")).alias("same_tag"))
+    per_answer = per_pair.groupBy("system", "doc_id", "ord").agg(
+        F.bool_or(F.col("equal") & F.col("same_tag")).alias("exact"),
+        F.bool_or(F.col("equal") & ~F.col("same_tag")).alias("type"),
+        F.bool_or("same_tag").alias("boundary"))
+    kinds = answers.join(per_answer, ["system", "doc_id", "ord"], "left").select(
+        "system",
+        F.when(F.col("exact"), F.lit("exact")).when(F.col("type"), F.lit("type"))
+        .when(F.col("boundary"), F.lit("boundary")).when(F.col("exact").isNotNull(), F.lit("type_and_boundary"))
+        .otherwise(F.lit("spurious")).alias("category"))
+    touched = per_pair.select("system", "mention_id").distinct()
+    missed = t.gold_by_system.select("system", "mention_id").join(touched, ["system", "mention_id"], "left_anti").select(
+        "system", F.lit("missed").alias("category"))
+    counts = kinds.unionByName(missed).groupBy("system", "category").agg(F.count("*").alias("n"))
+    grid = with_labels(t.answered.select("system").distinct(), "category", ERROR_CATEGORIES)
+    return grid.join(counts, ["system", "category"], "left").select(
+        "system", "category", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

@@ -57,3 +57,12 @@ def test_strict_counts_exact_boundaries(spark):
     got = {r["tag"]: r for r in strict_mention_prf(spark, root).collect()}
     assert (got["per"]["tp"], got["org"]["tp"], got["org"]["n_response"]) == (1, 1, 2)
     assert os.path.isdir(root)
+
+
+def test_error_profile_kinds(spark):
+    from glossator.plans.mention_track import mention_error_profile
+
+    # exact person, organisation tagged as a place, half of the person again, an answer on "heads"
+    root = write_corpus(spark, ["PER 0 7", "LOC 14 6", "PER 0 3", "ORG 8 5"])
+    got = {r["category"]: r["n"] for r in mention_error_profile(spark, root).collect()}
+    assert got == {"exact": 1, "type": 1, "boundary": 1, "type_and_boundary": 0, "spurious": 1, "missed": 0}
