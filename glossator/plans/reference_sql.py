@@ -34,4 +34,5 @@ JOB_SQL = {
     "strict_mention_prf": "exact_boundary_prf",
     "merge_attributes": "attribute_slots",
     "select_facts": "fact_modes",
+    "validate_submission": "submission_checks",
 }
