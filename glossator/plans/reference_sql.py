@@ -35,4 +35,7 @@ JOB_SQL = {
     "merge_attributes": "attribute_slots",
     "select_facts": "fact_modes",
     "validate_submission": "submission_checks",
+    "mention_gaps": "mention_gap_runs",
+    "context_windows": "place_contexts",
+    "expand_job_titles": "position_lemmas",
 }
