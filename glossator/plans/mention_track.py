@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from glossator.functions.metrics import with_labels, with_prf
 from glossator.operators import mentions as M
-from glossator.operators.matching import match_one_to_one
+from glossator.operators.matching import match_one_to_one as match_links
 from glossator.operators.quarantine import drop_failed
 from glossator.sources.submissions import current_lines, mention_responses
 from glossator.session import materialize
@@ -134,7 +134,7 @@ class MentionTrack:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return match_one_to_one(
+        return match_links(
             self.gold_by_system,
             self.responses.select("system", "doc_id", "ord", "tag"),
             self.pairs.select("system", "doc_id", "mention_id", "ord", "priority", "quality"),
@@ -321,3 +321,28 @@ def mention_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = with_labels(t.answered.select("system").distinct(), "category", ERROR_CATEGORIES)
     return grid.join(counts, ["system", "category"], "left").select(
         "system", "category", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+def match_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold/answer links chosen on track 1, with their scores and whether the search was exact."""
+    t = MentionTrack(spark, data_dir)
+    p = t.pairs.select("system", "doc_id", "mention_id", "ord", "priority", "quality")
+    return t.matches.join(p, ["system", "doc_id", "mention_id", "ord"]).join(
+        t.docs.select("doc_id", "doc_name"), "doc_id").select(
+        "system", "doc_name", "mention_id", "ord", "priority", "quality", "exact")
+
+
+def flag_ignored_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per system and gold mention: whether scoring excuses it, and why.
+
+    ``reason`` is ``unnamed`` (no name token), ``nested`` (inside another mention),
+    ``twin`` (the losing one of two mentions on the same tokens, decided after
+    matching) or null for a scored mention.
+    """
+    g = MentionTrack(spark, data_dir).gold_outcomes
+    reason = (
+        F.when(F.col("unnamed"), F.lit("unnamed")).when(F.col("has_parent"), F.lit("nested"))
+        .when(F.col("ignored_overall"), F.lit("twin"))
+    )
+    return g.select("system", "mention_id", "tag", "matched", F.col("ignored_overall").alias("ignored"),
+                    reason.alias("reason"))
