@@ -163,7 +163,7 @@ def mention_extents(mtoks: DataFrame, tokens_flagged: DataFrame, docs: DataFrame
     previous token is a quote and right while the next one is.  Runs of quotes are
     found with equi-joins on position, so the widening needs no per-document window.
     ``surface`` is the document text over the extent; in ``compat`` mode it drops the
-    final character, as the original scorer did.
+    final character, which the shared-task scores depend on.
     """
     from glossator.functions.text import clean_document_text
 
