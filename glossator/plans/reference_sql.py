@@ -38,4 +38,5 @@ JOB_SQL = {
     "mention_gaps": "mention_gap_runs",
     "context_windows": "place_contexts",
     "expand_job_titles": "position_lemmas",
+    "profile_entities": "entity_profile",
 }
