@@ -39,4 +39,5 @@ JOB_SQL = {
     "context_windows": "place_contexts",
     "expand_job_titles": "position_lemmas",
     "profile_entities": "entity_profile",
+    "top_person_names": "frequent_last_names",
 }
