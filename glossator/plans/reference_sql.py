@@ -40,4 +40,5 @@ JOB_SQL = {
     "expand_job_titles": "position_lemmas",
     "profile_entities": "entity_profile",
     "top_person_names": "frequent_last_names",
+    "label_conflicts": "conflicting_labels",
 }
