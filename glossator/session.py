@@ -35,15 +35,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/glossator/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_and_reload(df, spark: SparkSession, label: str):
-    """Materialise ``df`` as Parquet in the shared folder and read it back.
+_WRITTEN: set[str] = set()
+
+
+def write_scratch(df, label: str):
+    """Write ``df`` as Parquet into the shared folder; return the reread table and its path.
 
     Cuts the lineage of long iterative plans so that a lost executor only
     recomputes from the written table.
     """
+    spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    _WRITTEN.add(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a table that ``write_scratch`` wrote in this process and nothing reads any more."""
+    if path not in _WRITTEN:
+        raise ValueError(f"not written by this process: {path}")
+    _WRITTEN.discard(path)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df, label: str = "stage"):
@@ -54,7 +69,7 @@ def materialize(df, label: str = "stage"):
     the written data instead of recomputing the whole lineage.  Unlike an RDD
     checkpoint, the data is computed once.
     """
-    return write_and_reload(df, df.sparkSession, label)
+    return write_scratch(df, label)[0]
 
 
 _SHIPPED: set[str] = set()
