@@ -29,9 +29,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     spark = edges.sparkSession
     ends = edges.select(F.col(a).alias("x"), F.col(b).alias("y")).filter("x is not null and y is not null")
-    links, path = write_scratch(
-        ends.filter("x <> y").select(F.greatest("x", "y").alias("node"), F.least("x", "y").alias("low")).distinct(), "links")
-    known = None
+    given, _ = write_scratch(ends.select(F.greatest("x", "y").alias("node"), F.least("x", "y").alias("low")).distinct(), "links")
+    links, path, known = given.filter("node <> low"), None, None
     while True:
         both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
         up = _spread_minimum(both).filter("low > node or low = root").select(
@@ -41,13 +40,14 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         stars = down.select("node", F.col("root").alias("low")).unionByName(
             down.filter("low <> root").select(F.col("low").alias("node"), F.col("root").alias("low"))).distinct()
         stars, new_path = write_scratch(stars, "links")
-        remove_scratch(spark, path)
+        if path:
+            remove_scratch(spark, path)
         links, path = stars, new_path
         state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first())
         if state == known:
             break
         known = state
-    alone = ends.filter("x = y").select(F.col("x").alias("node")).distinct().join(links.select("node"), "node", "left_anti")
+    alone = given.filter("node = low").select("node").join(links.select("node"), "node", "left_anti")
     roots = links.select("low").distinct()
     return links.select("node", F.col("low").alias("component")).unionByName(
         roots.select(F.col("low").alias("node"), F.col("low").alias("component"))).unionByName(
