@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glossator.llm.boosted_trees import BoostedTrees, fit
@@ -95,8 +95,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
     return model if rows["label"].nunique() == 2 else BoostedTrees(10.0, model.feature[:0], model.threshold[:0], model.leaf[:0])
 
 
-def score_quality(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5) -> DataFrame:
-    """Add ``counts``, ``base_failed``, ``quality_score`` and ``kept`` to every document.
+def score_quality(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5, out: str = "quality") -> DataFrame:
+    """Add a struct of the ``COUNTS``, ``base_failed``, ``score`` and ``kept`` to every document.
 
     A document fails the base rules with fewer than ``MIN_WORDS`` words, or with more than
     ``MAX_REPEATED_PERCENT`` of its words in repeated runs of three; null and empty texts
@@ -106,13 +106,17 @@ def score_quality(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5)
     def scored(counts: pd.DataFrame) -> pd.Series:
         return pd.Series(model.probability(features(counts[list(COUNTS)].to_numpy(np.int64))))
 
-    n, repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
-    return add_counts(docs).withColumn("base_failed", (n < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * n)).withColumn(
-        "quality_score", scored("counts")).withColumn("kept", ~F.col("base_failed") & (F.col("quality_score") >= min_score))
+    def field(name: str) -> Column:
+        return F.col(f"`{out}`.{name}")
+
+    failed = (field("n_words") < MIN_WORDS) | (100 * field("n_repeat_words") > MAX_REPEATED_PERCENT * field("n_words"))
+    verdict = F.col(out).withField("base_failed", failed).withField("score", scored(F.col(out)))
+    return add_counts(docs, out=out).withColumn(out, verdict).withColumn(
+        out, F.col(out).withField("kept", ~field("base_failed") & (field("score") >= min_score)))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics, base rules and verdict of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_quality(docs, read_table(spark, data_dir, "labels"))
-    return score_quality(docs, model).select("doc_id", *(f"counts.{c}" for c in COUNTS[:5]), "base_failed", "kept", "quality_score")
+    return score_quality(docs, model).select("doc_id", *(f"quality.{c}" for c in (*COUNTS[:5], "base_failed", "kept", "score")))

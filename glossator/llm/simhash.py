@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glossator.llm.text_rows import read_table
@@ -138,20 +138,33 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, column: str =
     return connected_components(met.groupBy("half", "leaf", "low", "high").applyInPandas(links, "a long, b long"))
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Fingerprint and near-duplicate group of every document: ``doc_id``, ``print``, ``component_id``.
+def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                          keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: the columns to ``keep``, ``print``, ``component_id``.
 
     One row per input row.  ``component_id`` is the smallest document id in the group;
     rows without an id take part, but never name a group unless all its ids are null.
     Texts without words share fingerprint 0 and link like any other.
     """
-    rows = materialize(fingerprints(docs.select("doc_id", "text"), size).select("doc_id", "print"), "fingerprints")
+    rows = materialize(fingerprints(docs.select(*keep, "text"), size).select(*keep, "print"), "fingerprints")
     # texts with equal fingerprints count once from here on, however many they are
     distinct = materialize(rows.groupBy("print").agg(F.min("doc_id").alias("low")), "fingerprints")
     groups = distinct.join(link_fingerprints(distinct, max_bits), F.col("print") == F.col("node"), "left").select(
         "print", "low", F.coalesce("component", "print").alias("root"))
-    named = groups.join(groups.groupBy("root").agg(F.min("low").alias("component_id")), "root").select("print", "component_id")
-    return rows.join(named, "print").select("doc_id", "print", "component_id")
+    named = groups.join(groups.groupBy("root").agg(F.min("low").alias("component_id")), "root").select("print", "component_id", "root")
+    return rows.join(named, "print").select(*keep, "print", "component_id", "root")
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep one document of each near-duplicate group: the one with the smallest id, null ids last.
+
+    All columns stay.  Of rows that share that id, one stays as well.
+    """
+    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "_key": F.xxhash64("text")})
+    first = near_duplicate_groups(keyed, size, max_bits, ("doc_id", "_id", "_key")).groupBy("root").agg(
+        F.min(F.struct("_id", "_key")).alias("first")).select("first.*")
+    same = Window.partitionBy("_id", "_key").orderBy("_key")
+    return keyed.join(first, ["_id", "_key"]).withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,17 +32,18 @@ def test_verdicts_agree_with_labels_not_used_for_fitting(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     model = fit_quality(docs, labels.where(~held_out))
-    rows = score_quality(docs, model).join(labels.where(held_out), "doc_id").where("not base_failed").select("kept", "quality").toPandas()
+    rows = score_quality(docs, model, out="verdict").join(labels.where(held_out), "doc_id").where(
+        "not verdict.base_failed").select("verdict.kept", "quality").toPandas()
     assert (rows["kept"] == (rows["quality"] == 1)).mean() > 0.9
     assert rows["kept"][rows["quality"] == 1].mean() > 0.95
 
 
 def test_odd_rows_and_no_labels(spark):
     rows = [(i, t, "x") for i, t in enumerate(ODD)] + [(None, " ".join(f"w{i}" for i in range(60)), None)] * 2
-    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
     labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")
     got = score_quality(docs, fit_quality(docs, labels)).collect()
-    assert len(got) == len(rows) and [r.kept for r in got] == [False] * len(ODD) + [True] * 2
+    assert len(got) == len(rows) and [r.quality.kept for r in got] == [False] * len(ODD) + [True] * 2
     assert score_quality(docs.limit(0), fit_quality(docs.limit(0), labels.limit(0))).count() == 0
 
 
@@ -55,4 +56,4 @@ def test_report_has_every_document(spark, small_dir):
 def test_constant_model_keeps_what_passes_the_base_rules(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     none = np.zeros((0, 7))
-    assert score_quality(docs, BoostedTrees(3.0, none, none, np.zeros((0, 8)))).where("kept = base_failed").count() == 0
+    assert score_quality(docs, BoostedTrees(3.0, none, none, np.zeros((0, 8)))).where("quality.kept = quality.base_failed").count() == 0

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from glossator.llm.simhash import link_fingerprints, near_duplicate_groups, simhash, simhash_components, visited_leaves
+from glossator.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, simhash, simhash_components, visited_leaves
 
 
 def plain_simhash(text):
@@ -83,6 +83,10 @@ def test_groups_name_the_smallest_id_and_keep_every_row(spark):
     got = sorted(((r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()), key=str)
     assert got == sorted([(9, 4), (4, 4), (4, 4), (7, 4), (None, 4), (1, 1), (2, 1), (3, 3), (None, None)], key=str)
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.print) for r in kept.collect()), key=str) == sorted([(4, "y"), (1, None), (3, None), (None, None)], key=str)
+    assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
 def test_components_of_all_documents(spark, small_dir):
