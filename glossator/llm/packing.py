@@ -10,7 +10,9 @@ each block wastes at most the end of its last sequences.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -28,6 +30,8 @@ BLOCK_PIECES = 50_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 _CACHED_WORDS = 600_000
 _MARKS = b".,!?;:\"$%&*#|()"
+# ends in an ASCII letter, or in one of U+00C0 to U+024F
+_LETTER_END = re.compile(rb"(?s).*(?:[A-Za-z]|[\xc3-\xc9][\x80-\xbf](?<!\xc3\x97)(?<!\xc3\xb7))").fullmatch
 _PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -45,20 +49,21 @@ class TextEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        # upper-case ASCII is the same to the tokenizer, except in the names of special tokens and before combining marks
-        raw = [t.encode() for t in texts]
-        words = [(r.lower() if t.isascii() and b"<|" not in r else r).replace(b"\n", b" ").split(b" ") for t, r in zip(texts, raw)]
+        # the case of ASCII letters is the same to the tokenizer, except in the names of special tokens and before
+        # combining marks, whose bytes start with CC or CD
+        words = [(r if b"<|" in r or b"\xcc" in r or b"\xcd" in r else r.lower()).replace(b"\n", b" ").split(b" ")
+                 for r in map(str.encode, texts)]
         new = set(chain.from_iterable(words)).difference(self.known)
         if new and len(self.known) + len(new) > _CACHED_WORDS:
             self.known.clear()
             new = set(chain.from_iterable(words))
         # marks after a letter are tokens of their own, so both parts can be looked up
-        parts = {w: (w[:n], w[n:]) for w in new if 0 < (n := len(w.rstrip(_MARKS))) < len(w) and w[n - 1:n].isalpha()}
-        missing = list((new - parts.keys() | set(chain.from_iterable(parts.values()))) - self.known.keys())
+        parts = {w: (core, w[len(core):]) for w in new if len(core := w.rstrip(_MARKS)) < len(w) and _LETTER_END(core)}
+        missing = [w for w in new.difference(parts).union(*parts.values()) if w not in self.known]
         self.known.update(zip(missing, self._ids([w.decode() for w in missing])))
         self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in parts.items())
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
