@@ -19,5 +19,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
     taken = [known.where(F.col("label") == c).orderBy(*order).limit(per_class).withColumn(
         "weight", F.lit(max(1.0, sizes.get(c, 0) / per_class))) for c in (0, 1)]
-    rows = docs.select("doc_id", "text").join(taken[0].unionByName(taken[1]), "doc_id")
+    # at most 2 * per_class ids, so they go to the documents rather than the other way round
+    rows = docs.select("doc_id", "text").join(F.broadcast(taken[0].unionByName(taken[1])), "doc_id")
     return rows.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
