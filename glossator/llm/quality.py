@@ -88,8 +88,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
     Fitted on up to ``per_class`` labelled documents of each class, of which only their
     statistics reach the driver.  Without labels of both classes every document passes.
     """
-    rows = add_counts(labelled_sample(docs, labels, "quality", per_class)).select("counts.*", "label", "weight").orderBy(
-        *COUNTS, "label").toPandas()
+    rows = add_counts(labelled_sample(docs, labels, "quality", per_class)).select("counts.*", "label", "weight").toPandas().sort_values(
+        [*COUNTS, "label"])
     model = fit(features(rows[list(COUNTS)].to_numpy(np.int64)), rows["label"].to_numpy(float), rows["weight"].to_numpy(float),
                 tuple(FEATURES.values()))
     return model if rows["label"].nunique() == 2 else BoostedTrees(10.0, model.feature[:0], model.threshold[:0], model.leaf[:0])
