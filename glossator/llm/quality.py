@@ -70,16 +70,18 @@ def features(counts: np.ndarray) -> np.ndarray:
                             upper / np.maximum(letters, 1), distinct / per_word, exclamations / per_word, loose / per_word])
 
 
-def add_counts(docs: DataFrame, text: str = "text", out: str = "counts") -> DataFrame:
-    """Add a struct with the ``COUNTS`` of each text."""
+def add_counts(docs: DataFrame, out: str, model: BoostedTrees | None = None) -> DataFrame:
+    """Add a struct with the ``COUNTS`` of each text, and the ``score`` that a model gives them."""
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf(", ".join(f"{c} long" for c in COUNTS))
+    @F.pandas_udf(", ".join(f"{c} long" for c in COUNTS) + (", score double" if model else ""))
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame(np.array([text_counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS)), columns=list(COUNTS))
+            counts = np.array([text_counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS))
+            frame = pd.DataFrame(counts, columns=list(COUNTS))
+            yield frame.assign(score=model.probability(features(counts))) if model else frame
 
-    return docs.withColumn(out, counted(F.col(text)))
+    return docs.withColumn(out, counted(F.col("text")))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> BoostedTrees:
@@ -88,7 +90,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
     Fitted on up to ``per_class`` labelled documents of each class, of which only their
     statistics reach the driver.  Without labels of both classes every document passes.
     """
-    rows = add_counts(labelled_sample(docs, labels, "quality", per_class)).select("counts.*", "label", "weight").toPandas().sort_values(
+    rows = add_counts(labelled_sample(docs, labels, "quality", per_class), "counts").select("counts.*", "label", "weight").toPandas().sort_values(
         [*COUNTS, "label"])
     model = fit(features(rows[list(COUNTS)].to_numpy(np.int64)), rows["label"].to_numpy(float), rows["weight"].to_numpy(float),
                 tuple(FEATURES.values()))
@@ -102,16 +104,11 @@ def score_quality(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5,
     ``MAX_REPEATED_PERCENT`` of its words in repeated runs of three; null and empty texts
     fail.  The others are kept if the trees give at least ``min_score``.
     """
-    @F.pandas_udf("double")
-    def scored(counts: pd.DataFrame) -> pd.Series:
-        return pd.Series(model.probability(features(counts[list(COUNTS)].to_numpy(np.int64))))
-
     def field(name: str) -> Column:
         return F.col(f"`{out}`.{name}")
 
     failed = (field("n_words") < MIN_WORDS) | (100 * field("n_repeat_words") > MAX_REPEATED_PERCENT * field("n_words"))
-    verdict = F.col(out).withField("base_failed", failed).withField("score", scored(F.col(out)))
-    return add_counts(docs, out=out).withColumn(out, verdict).withColumn(
+    return add_counts(docs, out, model).withColumn(out, F.col(out).withField("base_failed", failed)).withColumn(
         out, F.col(out).withField("kept", ~field("base_failed") & (field("score") >= min_score)))
 
 
