@@ -329,7 +329,7 @@ def match_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     p = t.pairs.select("system", "doc_id", "mention_id", "ord", "priority", "quality")
     return t.matches.join(p, ["system", "doc_id", "mention_id", "ord"]).join(
         t.docs.select("doc_id", "doc_name"), "doc_id").select(
-        "system", "doc_name", "mention_id", "ord", "priority", "quality", "exact")
+        "system", "doc_name", "mention_id", "ord", "priority", "quality")
 
 
 def flag_ignored_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
