@@ -86,13 +86,13 @@ def select_facts(facts: DataFrame) -> DataFrame:
 def expand_job_titles(args: DataFrame, job_titles: DataFrame) -> DataFrame:
     """Position span values with the dictionary forms of matching job titles.
 
-    The dictionary is small and fixed in size, so it is broadcast.
+    Whether the dictionary is small enough to be sent to the arguments is Spark's choice.
     """
     d = job_titles.filter(F.col("lemma").isNotNull()).select(
         F.lower(F.trim("surface")).alias("value"), F.lower(F.trim("lemma")).alias("lemma")).distinct()
     pos = args.filter((F.col("role") == "position") & (F.col("kind") == "span"))
     own = pos.select("fact_id", "arg_ord", "alt_ord", F.col("value").alias("accepted"))
-    lem = pos.join(F.broadcast(d), "value").select("fact_id", "arg_ord", "alt_ord", F.col("lemma").alias("accepted"))
+    lem = pos.join(d, "value").select("fact_id", "arg_ord", "alt_ord", F.col("lemma").alias("accepted"))
     return own.unionByName(lem).distinct()
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from glossator.functions.metrics import with_labels, with_prf
 from glossator.functions.text import strip_trailing_digits
 from glossator.operators import entities as E
+from glossator.operators.components import connected_components
 from glossator.operators.matching import match_one_to_one
 from glossator.operators.quarantine import drop_failed
 from glossator.session import materialize
-from glossator.sources.submissions import current_lines, entity_responses
+from glossator.sources.submissions import current_lines, entity_responses, response_blocks
 from glossator.tables import Corpus, failed_document_ids, flagged_tokens
 
 ENTITY_TAGS = ("per", "loc", "org")
@@ -106,6 +107,12 @@ class EntityTrack:
         rows = rows.filter(F.col("tag").isin(*RESPONSE_TAGS))
         return materialize(rows.join(self.answered, ["system", "doc_name"]), "entity_responses")
 
+    @cached_property
+    def response_entities(self) -> DataFrame:
+        """All answer entities, with or without attributes: an empty one still counts against precision."""
+        blocks = response_blocks(self.corpus.answer_lines, 2).filter(F.col("tag").isin(*RESPONSE_TAGS))
+        return blocks.join(self.answered, ["system", "doc_name"]).select("system", "doc_id", "ord", "tag")
+
     def fuzzy_matches(self) -> DataFrame:
         g = self.variants.join(self.gold.select("entity_id", "tag"), "entity_id").select(
             "entity_id", "doc_id", "tag", "raw_name", F.col("slot_name").alias("name"), "variant")
@@ -133,7 +140,7 @@ class EntityTrack:
         gold = self.answered.select("system", "doc_id").join(self.gold, "doc_id").select(
             "system", "doc_id", F.col("entity_id").alias("mention_id"), "tag",
             (F.col("status") == "excused").alias("static_ignored"), F.lit(None).cast("bigint").alias("twin_id"))
-        resp = self.responses.select("system", "doc_id", F.col("ent_ord").alias("ord"), "tag").distinct()
+        resp = materialize(self.response_entities, "entity_answers")
         edges = pairs.select("system", "doc_id", F.col("entity_id").alias("mention_id"),
                              F.col("ent_ord").alias("ord"), F.col("quality").alias("priority"), "quality")
         matches = materialize(match_one_to_one(gold, resp, edges), "entity_matches")
@@ -278,32 +285,22 @@ def top_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
                       .cast("int").alias("rank"), "name", "n_docs", "n_entities")
 
 
-def link_entities_across_documents(spark: SparkSession, data_dir: str, max_rounds: int = 50) -> DataFrame:
+def link_entities_across_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of gold entities joined by an identical normalised name or last name and type.
 
-    Connected components by label propagation: every entity starts with its own id;
-    each round, a shared ``(tag, value)`` key takes the smallest label among its
-    entities and hands it back to them.  Keys are aggregated with map-side partial
-    minima, so a very common name costs one partial row per partition.  Each round's
-    labels are written to the checkpoint folder, which keeps the plan short and
-    makes a lost executor cheap to recover from.
+    Each shared ``(tag, value)`` key links its entities to the smallest of them, so a very
+    common name costs one link per entity; the connected components of these links are the
+    clusters, however long their chains.
     """
     c = Corpus(spark, data_dir)
     r = E.resolve_entities(c.entities, c.mentions, c.spans).filter(F.col("tag").isNotNull())
     a = E.attribute_rows(c.entities).filter(
         strip_trailing_digits(F.col("raw_name")).isin("name", "lastname") & (F.col("value") != ""))
-    keys = materialize(a.join(r.select("entity_id", "tag"), "entity_id").select(
-        "entity_id", "tag", "value").distinct(), "entity_keys")
-    labels = materialize(r.select("entity_id", F.col("entity_id").alias("label")), "labels")
-    for _ in range(max_rounds):
-        key_min = keys.join(labels, "entity_id").groupBy("tag", "value").agg(F.min("label").alias("kmin"))
-        proposed = keys.join(key_min, ["tag", "value"]).groupBy("entity_id").agg(F.min("kmin").alias("kmin"))
-        new = labels.join(proposed, "entity_id", "left").select(
-            "entity_id", F.least("label", F.coalesce("kmin", "label")).alias("label"),
-            (F.coalesce("kmin", "label") < F.col("label")).alias("changed"))
-        new = materialize(new, "labels")
-        labels = new.select("entity_id", "label")
-        if new.filter("changed").limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("entity_id", F.col("label").alias("cluster_id"), "size")
+    tagged = materialize(r.select("entity_id", "tag").distinct(), "entity_tags")
+    keys = materialize(a.join(tagged, "entity_id").select("entity_id", "tag", "value").distinct(), "entity_keys")
+    lowest = keys.groupBy("tag", "value").agg(F.min("entity_id").alias("low"))
+    found = connected_components(keys.join(lowest, ["tag", "value"]), "entity_id", "low")
+    labels = tagged.select("entity_id").distinct().join(found, F.col("entity_id") == F.col("node"), "left").select(
+        "entity_id", F.coalesce("component", "entity_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "cluster_id").select("entity_id", "cluster_id", "size")

@@ -22,7 +22,7 @@ from glossator.operators.entities import fuzzy_pairs
 from glossator.operators.fact_matching import SOLVER_OUTPUT, solve_fact_group
 from glossator.operators.quarantine import drop_failed
 from glossator.session import materialize, ship_package
-from glossator.sources.submissions import current_lines, fact_responses
+from glossator.sources.submissions import current_lines, fact_responses, response_blocks
 from glossator.tables import Corpus, failed_document_ids, flagged_tokens
 
 OVERALL = "overall"
@@ -129,17 +129,18 @@ class FactTrack:
 
     @cached_property
     def responses(self) -> DataFrame:
+        # an answer's phase stays in easy mode too, where no gold argument can match it
         rows, _ = fact_responses(self.corpus.answer_lines)
         rows = rows.withColumn("role", FA.role_name(F.col("role"))).filter(
-            F.col("tag").isin(*FA.SCORED_FACT_TYPES) & self.scored_roles(F.col("role")))
+            F.col("tag").isin(*FA.SCORED_FACT_TYPES) & ~F.col("role").isin(FA.MODALITY, FA.DIFFICULTY))
         return materialize(rows.join(self.answered, ["system", "doc_name"]), "fact_responses")
 
     @cached_property
     def response_facts(self) -> DataFrame:
-        rows, _ = fact_responses(self.corpus.answer_lines)
-        rows = rows.filter(F.col("tag").isin(*FA.SCORED_FACT_TYPES))
+        """All answer facts, with or without arguments: an empty one still counts against precision."""
+        rows = response_blocks(self.corpus.answer_lines, 3).filter(F.col("tag").isin(*FA.SCORED_FACT_TYPES))
         return rows.join(self.answered, ["system", "doc_name"]).select(
-            "system", "doc_id", "doc_name", "tag", "fact_ord").distinct()
+            "system", "doc_id", "doc_name", "tag", F.col("ord").alias("fact_ord"))
 
     @cached_property
     def arg_links(self) -> DataFrame:

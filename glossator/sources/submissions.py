@@ -184,6 +184,30 @@ def mention_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, errors
 
 
+def first_errors(lines: DataFrame) -> DataFrame:
+    """The first malformed line of each current file that has one, and how many lines are lost with it.
+
+    On track 1 the lines from the malformed one to the end of the file are lost, on the
+    others those from the start of its block.  Blank lines don't count.
+    """
+    checked = with_line_checks(current_lines(lines))
+    first = checked.filter("bad").groupBy(*VERSION_KEY).agg(F.min(F.struct("line_no", "line_id", "line", "block")).alias("first"))
+    gone = F.when(F.col("track") == 1, F.col("line_no") >= F.col("first.line_no")).otherwise(F.col("block") >= F.col("first.block"))
+    return checked.filter(~F.col("blank")).join(first, VERSION_KEY).filter(gone).groupBy(*FILE_KEY, "first").agg(
+        F.count("*").alias("n_lost")).select(
+        "system", F.col("track").cast("int"), "doc_name", F.col("first.line_no").cast("int").alias("line_no"), "first.line", "n_lost")
+
+
+def response_blocks(lines: DataFrame, track: int) -> DataFrame:
+    """Every block of the loaded files of track 2 or 3, also those with a type line only: ``system, doc_name, ord, tag``."""
+    first = _block_records(lines, track).filter(F.col("in_block") == 0)
+    bad_files = (entity_responses if track == 2 else fact_responses)(lines)[1]
+    tag = F.btrim(F.lower(F.col("text")), F.lit(TYPE_LINE_STRIP))
+    return first.join(bad_files, VERSION_KEY, "left_anti").select(
+        "system", "doc_name", F.col("block").cast("int").alias("ord"),
+        F.when((tag == "locorg") & F.lit(track == 2), F.lit("loc")).otherwise(tag).alias("tag"))
+
+
 def _block_records(lines: DataFrame, track: int) -> DataFrame:
     b = with_blocks(current_lines(lines, track=track)).filter(~F.col("blank"))
     return b

@@ -1,8 +1,8 @@
 """Submission monitoring as Structured Streaming queries.
 
-Answer lines are read as a file stream.  Redelivered copies are dropped with a
-watermark on the receipt time, so the de-duplication state stays bounded; counts
-live in Spark's checkpointed state store, so a restarted query resumes from its
+Answer lines are read as a file stream.  Redelivered copies are recognised by their
+``line_id``, which the state store keeps for good: no line is dropped for lateness,
+whatever the order in which files arrive.  Counts live in the same checkpointed state store, so a restarted query resumes from its
 checkpoint without losing or double counting lines.  Both jobs run the stream
 with an available-now trigger over the folder and return the final state.
 """
@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from glossator.session import scratch_path
 from glossator.sources.submissions import DEADLINE, deadline_literal
 
-# Redelivered copies of a line arrive within this delay of the first copy.
-REDELIVERY_DELAY = "7 days"
-
-
 def line_stream(spark: SparkSession, folder: str, pattern: str = "answer_lines*.parquet",
                 files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``pattern``, oldest first."""
@@ -31,7 +27,7 @@ def line_stream(spark: SparkSession, folder: str, pattern: str = "answer_lines*.
 
 def distinct_lines(stream: DataFrame) -> DataFrame:
     """Drop redelivered copies (identical rows with the same ``line_id``)."""
-    return stream.withWatermark("received_at", REDELIVERY_DELAY).dropDuplicatesWithinWatermark(["line_id"])
+    return stream.dropDuplicates(["line_id"])
 
 
 def _run_to_table(df: DataFrame, spark: SparkSession, label: str, mode: str, state_dir: str | None = None) -> str:

@@ -11,7 +11,7 @@ from glossator.tables import Corpus
 
 
 def split_into_arrivals(spark, src_dir):
-    """Write answer lines as three files in receipt order, with the redelivered rows kept."""
+    """Write answer lines as three files, to be read newest lines first, with the redelivered rows kept."""
     folder = tempfile.mkdtemp(prefix="glossator-stream-")
     lines = Corpus(spark, src_dir).answer_lines
     ts = lines.select(F.unix_micros("received_at").alias("t")).agg(F.min("t"), F.max("t")).first()
@@ -22,7 +22,9 @@ def split_into_arrivals(spark, src_dir):
         part.coalesce(1).write.parquet(os.path.join(folder, f"tmp{i}"))
         for name in os.listdir(os.path.join(folder, f"tmp{i}")):
             if name.endswith(".parquet"):
-                os.link(os.path.join(folder, f"tmp{i}", name), os.path.join(folder, f"answer_lines_{i}.parquet"))
+                path = os.path.join(folder, f"answer_lines_{i}.parquet")
+                os.link(os.path.join(folder, f"tmp{i}", name), path)
+                os.utime(path, (1_700_000_000 - i * 1000,) * 2)  # the stream reads older files first: the latest lines come first
     return folder
 
 

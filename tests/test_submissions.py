@@ -74,3 +74,27 @@ def test_stored_records_are_replaced_not_appended(spark):
     store_submissions(lines(spark, again), out)
     got = sorted((r["system"], r["tag"]) for r in spark.read.parquet(f"{out}/mention_records").collect())
     assert got == [("s1", "loc"), ("s2", "org")]
+
+
+def test_store_keeps_other_files_and_clears_what_is_corrected(spark):
+    import tempfile
+
+    from glossator.plans.submission_jobs import store_submissions
+
+    out = tempfile.mkdtemp(prefix="glossator-store-")
+
+    def stored(table, *columns):
+        rows = spark.read.parquet(f"{out}/{table}").select("doc_name", *columns).collect()
+        return sorted((tuple(r) for r in rows), key=str)
+
+    first = [(1, "s1", 1, "book_1", 1, "PER 0 3", T0, T0), (2, "s1", 1, "book_2", 1, "nonsense", T0, T0)]
+    store_submissions(lines(spark, first), out)
+    assert stored("quarantined_lines", "line_no") == [("book_1", None), ("book_2", 1)]
+    assert stored("file_errors", "line", "n_lost") == [("book_1", None, None), ("book_2", "nonsense", 1)]
+    more = [(3, "s1", 1, "book_2", 1, "LOC 5 2", LATE, LATE), (4, "s1", 1, "book_3", 1, "ORG 1 1", T0, T0)]
+    for _ in range(2):  # the second run changes nothing
+        store_submissions(lines(spark, more), out)
+        assert stored("mention_records", "tag") == [("book_1", "per"), ("book_2", "loc"), ("book_3", "org")]
+        assert stored("quarantined_lines", "line_no") == [("book_1", None), ("book_2", None), ("book_3", None)]
+        assert stored("files", "n_versions") == [("book_1", 1), ("book_2", 2), ("book_3", 1)]
+        assert len(stored("lines")) == 4
