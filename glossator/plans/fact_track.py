@@ -194,25 +194,27 @@ class FactTrack:
         """(system, doc_id, tag, tp_gold, tp_response, n_gold, n_response) for every answered group."""
         sk = ["system", "doc_id", "tag"]
         solved = self.solved.filter(F.col("row_type") == "totals").select(
-            *sk, "tp_gold", "tp_response", "n_gold", "n_response")
+            *sk, "tp_gold", "tp_response", "n_gold", "n_response", "exact")
         gsys = self.answered.select("system", "doc_id").join(self.gold_facts, "doc_id")
         ng = gsys.filter(~F.col("ignored")).groupBy(*sk).agg(F.count("*").alias("n_gold"))
         nr = self.response_facts.groupBy(*sk).agg(F.count("*").alias("n_response"))
         plain = ng.join(nr, sk, "full_outer").join(solved.select(*sk), sk, "left_anti").select(
             *sk, F.lit(0.0).alias("tp_gold"), F.lit(0.0).alias("tp_response"),
-            F.coalesce("n_gold", F.lit(0)).alias("n_gold"), F.coalesce("n_response", F.lit(0)).alias("n_response"))
+            F.coalesce("n_gold", F.lit(0)).alias("n_gold"), F.coalesce("n_response", F.lit(0)).alias("n_response"),
+            F.lit(True).alias("exact"))
         return solved.unionByName(plain)
 
     def corpus_metrics(self) -> DataFrame:
+        """Metrics per system and type; ``exact`` is false where a large group was matched only nearly as well as possible."""
         c = self.counters()
-        per = c.groupBy("system", "tag").agg(*[F.sum(x).alias(x) for x in ("tp_gold", "tp_response", "n_gold", "n_response")])
+        sums = [*(F.sum(x).alias(x) for x in ("tp_gold", "tp_response", "n_gold", "n_response")), F.bool_and("exact").alias("exact")]
+        per = c.groupBy("system", "tag").agg(*sums)
         grid = with_labels(self.answered.select("system").distinct(), "tag", FA.SCORED_FACT_TYPES)
-        per = grid.join(per, ["system", "tag"], "left").fillna(0, ["tp_gold", "tp_response", "n_gold", "n_response"])
-        overall = per.groupBy("system").agg(*[F.sum(x).alias(x) for x in ("tp_gold", "tp_response", "n_gold", "n_response")]
-                                            ).withColumn("tag", F.lit(OVERALL))
+        per = grid.join(per, ["system", "tag"], "left").fillna(0, ["tp_gold", "tp_response", "n_gold", "n_response"]).fillna(True, ["exact"])
+        overall = per.groupBy("system").agg(*sums).withColumn("tag", F.lit(OVERALL))
         out = per.unionByName(overall).select(
             "system", "tag", F.col("tp_gold").cast("double"), F.col("tp_response").cast("double"),
-            F.col("n_gold").cast("bigint"), F.col("n_response").cast("bigint"))
+            F.col("n_gold").cast("bigint"), F.col("n_response").cast("bigint"), "exact")
         return with_prf(out)
 
 
@@ -264,7 +266,7 @@ def score_fact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     cl = t.solved.filter(F.col("row_type") == "cluster")
     return cl.join(t.docs, "doc_id").select("system", "doc_name", "tag", "fact_id", "n_responses",
                                             F.col("a").alias("arg_quality"), F.col("i").alias("ident_quality"),
-                                            "quality")
+                                            "quality", "exact")
 
 
 def score_facts(spark: SparkSession, data_dir: str) -> DataFrame:
