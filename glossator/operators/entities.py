@@ -257,16 +257,12 @@ def fuzzy_pairs(left: DataFrame, right: DataFrame, keys: list[str], lval: str, r
     ``probe`` names the side that emits probes; it should be the smaller one (the
     relation is symmetric, so either choice finds the same pairs).
     """
-    if probe == "left":
-        lv = left.select("*", F.explode(_probes(f"`{lval}`")).alias("_b"))
-        rv = right.select("*", F.explode(_segments(f"`{rval}`")).alias("_b"))
-    else:
-        lv = left.select("*", F.explode(_segments(f"`{lval}`")).alias("_b"))
-        rv = right.select("*", F.explode(_probes(f"`{rval}`")).alias("_b"))
-    lv = lv.select("*", F.col("_b.la").alias("_la"), F.col("_b.si").alias("_si"), F.col("_b.seg").alias("_seg")).drop("_b")
-    rv = rv.select("*", F.col("_b.la").alias("_la"), F.col("_b.si").alias("_si"), F.col("_b.seg").alias("_seg")).drop("_b")
-    # a pair sharing several segments is found several times; identical rows collapse
-    j = lv.join(rv, keys + ["_la", "_si", "_seg"]).drop("_la", "_si", "_seg").dropDuplicates()
-    d = bounded_distance(F.col(lval), F.col(rval))
-    return j.withColumn("distance", d).filter(
+    def blocks(rows: DataFrame, value: str, side: str) -> DataFrame:
+        cut = _probes(f"`{value}`") if side == probe else _segments(f"`{value}`")
+        return rows.select(*keys, value).distinct().select("*", F.inline(cut))
+
+    # rows that repeat a value, as the answers of many systems do, are compared once
+    found = blocks(left, lval, "left").join(blocks(right, rval, "right"), [*keys, "la", "si", "seg"]).select(
+        *keys, lval, rval).distinct().withColumn("distance", bounded_distance(F.col(lval), F.col(rval))).filter(
         (F.col("distance") >= 0) & (F.col("distance") <= edit_limit(F.col(lval), F.col(rval))))
+    return left.distinct().join(found, [*keys, lval]).join(right.distinct(), [*keys, rval])
