@@ -61,6 +61,21 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def scratch_exists(spark: SparkSession, df) -> bool:
+    """Whether the files behind a reread table are still there."""
+    files = df.inputFiles()
+    if not files:
+        return True
+    first = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(files[0])
+    return first.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(first)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete all intermediate tables of this process; call it once their results have been used."""
+    for path in sorted(_WRITTEN):
+        remove_scratch(spark, path)
+
+
 def materialize(df, label: str = "stage"):
     """Write ``df`` as Parquet into the shared checkpoint folder and continue from it.
 

@@ -70,20 +70,27 @@ class Corpus:
         return self.table("job_titles")
 
 
-_SHARED: dict[tuple[str, str, str], DataFrame] = {}
+_SHARED: dict[tuple[str, str, str, int], DataFrame] = {}
+
+
+def _written_at(spark: SparkSession, data_dir: str) -> int:
+    """When the folder's tables were last written, in milliseconds."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return max((status.getModificationTime() for status in found), default=0)
 
 
 def shared_table(spark: SparkSession, data_dir: str, key: str, build) -> DataFrame:
     """A derived table computed once per application and corpus folder.
 
     ``build()`` returns a DataFrame that is written to the shared checkpoint folder;
-    later jobs of the same application on the same folder read that copy.  The
-    corpus tables are read-only inputs, so the copy stays valid for the session.
+    later jobs of the same application on the same folder read that copy, as long as
+    the folder's tables have not been written again.
     """
-    from glossator.session import materialize
+    from glossator.session import materialize, scratch_exists
 
-    k = (spark.sparkContext.applicationId, data_dir.rstrip("/"), key)
-    if k not in _SHARED:
+    k = (spark.sparkContext.applicationId, data_dir.rstrip("/"), key, _written_at(spark, data_dir))
+    if k not in _SHARED or not scratch_exists(spark, _SHARED[k]):
         _SHARED[k] = materialize(build(), key)
     return _SHARED[k]
 
