@@ -24,7 +24,7 @@ from glossator.session import materialize, ship_package
 
 SAMPLE_PER_CLASS = 10_000
 LEXICON_WORDS = 5_000
-STRONG, WEAK = 20.0, 12.0  # evidence that a word marks toxic documents, as a likelihood ratio statistic
+STRONG, WEAK = 20.0, 16.0  # evidence that a word marks toxic documents, as a likelihood ratio statistic
 HELD_OUT = (5, 0)
 NEAR = 5
 
