@@ -37,6 +37,7 @@ class EntityTrack:
         self.spark = spark
         self.corpus = Corpus(spark, data_dir)
         self.skip_failed = skip_failed
+        self._outcomes: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     @cached_property
     def failed(self) -> DataFrame:
@@ -120,13 +121,17 @@ class EntityTrack:
                                   strip_trailing_digits(F.col("name")).alias("name"), "value")
         return E.fuzzy_pairs(g, r, ["doc_id", "tag", "name"], "variant", "value")
 
+    @cached_property
+    def hits(self) -> DataFrame:
+        """Matched slots and attributes per (system, gold entity, answer entity), alike in both modes."""
+        return materialize(self.fuzzy_matches().groupBy("system", "doc_id", "doc_name", "entity_id", "ent_ord").agg(
+            F.countDistinct("raw_name").alias("tp"), F.countDistinct("attr_ord").alias("hit_attrs")), "entity_hits")
+
     def pair_scores(self, mode: str) -> DataFrame:
         """tp/fn/fp and quality per (system, gold entity, answer entity) with tp > 0."""
-        hits = self.fuzzy_matches().groupBy("system", "doc_id", "doc_name", "entity_id", "ent_ord").agg(
-            F.countDistinct("raw_name").alias("tp"), F.countDistinct("attr_ord").alias("hit_attrs"))
         n_slots = self.slots.filter(~F.col("is_descriptor")).groupBy("entity_id").agg(F.count("*").alias("n_slots"))
         n_attrs = self.responses.groupBy("system", "doc_id", "ent_ord").agg(F.count("*").alias("n_attrs"))
-        j = hits.join(n_slots, "entity_id").join(n_attrs, ["system", "doc_id", "ent_ord"])
+        j = self.hits.join(n_slots, "entity_id").join(n_attrs, ["system", "doc_id", "ent_ord"])
         fp = F.lit(0) if mode == "simple" else (F.col("n_attrs") - F.col("hit_attrs"))
         j = j.select("system", "doc_id", "doc_name", "entity_id", "ent_ord", F.col("tp").cast("int"),
                      (F.col("n_slots") - F.col("tp")).cast("int").alias("fn"), fp.cast("int").alias("fp"))
@@ -135,7 +140,12 @@ class EntityTrack:
             "mode", F.lit(mode))
 
     def outcomes(self, mode: str) -> tuple[DataFrame, DataFrame]:
-        """Per system: gold entities with their matched answer and quality, and unmatched answers."""
+        """Per system: gold entities with their matched answer and quality, and unmatched answers; matched once per mode."""
+        if mode not in self._outcomes:
+            self._outcomes[mode] = self._matched(mode)
+        return self._outcomes[mode]
+
+    def _matched(self, mode: str) -> tuple[DataFrame, DataFrame]:
         pairs = materialize(self.pair_scores(mode), "entity_pairs")
         gold = self.answered.select("system", "doc_id").join(self.gold, "doc_id").select(
             "system", "doc_id", F.col("entity_id").alias("mention_id"), "tag",

@@ -39,6 +39,13 @@ class FactTrack:
         self.skip_failed = skip_failed
         self.part_of = part_of
 
+    def in_mode(self, mode: str) -> FactTrack:
+        """The same corpus scored in another mode, reusing the tables that both modes share."""
+        other = FactTrack(self.spark, self.corpus.root, mode, self.skip_failed, self.part_of)
+        for table in ("failed", "args", "accepted", "docs", "answered", "responses", "response_facts"):
+            other.__dict__[table] = getattr(self, table)
+        return other
+
     @cached_property
     def failed(self) -> DataFrame:
         c = self.corpus
