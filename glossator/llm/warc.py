@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from glossator.session import ship_package
 
-# Comments and unseen elements with all they hold, then single tags; what is never closed runs to the end.
+# Comments, scripts and styles with all they hold, to the end of the page if they are never closed; then single tags.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<unseen>script|style|noscript|template|head)\b.*?(?:</(?P=unseen)\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(?P<code>script|style)\b.*?(?:</(?P=code)\s*>|\Z)"""
     r"""|</?(?P<tag>[a-z][a-z0-9]*)(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|<[!?/][^>]*+>""", re.S | re.I)
+# Where other elements without visible text end.  One that has no end hides nothing.
+_UNSEEN = {"template": re.compile(r"</template\s*>", re.I), "noscript": re.compile(r"</noscript\s*>|(?=</head\b|<body\b)", re.I),
+           "title": re.compile(r"</title\s*>|(?=</head\b|<body\b)", re.I)}
 _BREAKS = frozenset(("p", "br", "div", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "table", "article", "section", "nav",
                      "header", "footer", "blockquote", "pre", "hr", "title", "body", "html", "main", "aside", "form", "dl", "dt", "dd"))
 _TITLE = re.compile(r"<title[^>]*>([^<]*)", re.I)
@@ -33,9 +36,30 @@ _LINK = re.compile(r"""<a\s(?:"[^"]*"|'[^']*'|[^>"'])*?href\s*=\s*(?:"([^"]*)"|'
 COLUMNS = ("record_id", "warc_type", "refers_to", "target_uri", "warc_date", "content_type", "source_digest", "block_digest", "record")
 
 
+def _visible(markup: str) -> Iterator[str]:
+    """The pieces of text between markup, and a line feed for each tag that breaks a line.
+
+    The end tag of a head can be left out, so a head hides only its title and what is unseen anywhere.
+    """
+    at, in_head, unclosed = 0, False, set()
+    while m := _MARKUP.search(markup, at):
+        yield markup[at:m.start()]
+        at, tag, opens = m.end(), (m["tag"] or "").lower(), markup[m.start() + 1] != "/"
+        if tag in ("head", "body"):
+            in_head = opens and tag == "head"
+        if tag in _BREAKS:
+            yield "\n"
+        if opens and tag in _UNSEEN and tag not in unclosed and (in_head or tag != "title"):
+            if end := _UNSEEN[tag].search(markup, at):
+                at = end.end()
+            else:
+                unclosed.add(tag)
+    yield markup[at:]
+
+
 def page_text(markup: str) -> str:
     """Visible text of a page: one line per block, white space collapsed, entities resolved."""
-    plain = _MARKUP.sub(lambda m: "\n" if (m["tag"] or "").lower() in _BREAKS else "", re.sub(r"\s+", " ", markup))
+    plain = "".join(_visible(re.sub(r"\s+", " ", markup)))
     lines = (" ".join(html.unescape(line).split()) for line in plain.split("\n"))
     return "\n".join(line for line in lines if line)
 

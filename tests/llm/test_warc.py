@@ -49,3 +49,14 @@ def test_odd_responses(spark):
     ("<div" * 20_000, "<div" * 20_000), ("<p>" * 50_000 + "z", "z")])
 def test_text_of_odd_markup(markup, text):
     assert page_text(markup) == text
+
+
+@pytest.mark.parametrize("markup, text", [
+    ("<html><head><title>T</title><body><p>All the text</p></body></html>", "All the text"),
+    ("<head><meta charset=utf-8><title>T</title><style>p{}</style><p>One<p>two", "One\ntwo"),
+    ("<head><title>T</title>No element at all", "No element at all"),
+    ("<head><title>T<body>x<svg><title>y</title></svg>", "x\ny"),
+    ("<head><noscript><link href=x><body>a<noscript>b</noscript>c", "ac"),
+    ("<p>a<noscript>b<template>c", "abc"), ("<noscript>" * 50_000 + "z", "z"), ("<head><title>" * 50_000 + "z", "z")])
+def test_elements_without_end_tags_keep_the_text_after_them(markup, text):
+    assert page_text(markup) == text
