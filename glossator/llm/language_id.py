@@ -42,13 +42,13 @@ def _letters() -> np.ndarray:
 def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """All trigrams of lower-case letters of a batch of texts as numbers, and the text that each is from.
 
-    Anything but letters counts as a space, and a trigram may have a space at either end.
+    Anything but letters counts as a space, and a trigram has a letter in the middle and may
+    have a space at either end or, around a word of one letter, at both.
     """
     lower = [f"  {t.lower()}  " if t else "    " for t in texts]
     points = _letters()[np.frombuffer("".join(lower).encode("utf-32-le", "replace"), np.uint32)].astype(np.uint64)
     keys = points[:-2] << np.uint64(42) | points[1:-1] << np.uint64(21) | points[2:]
-    inside = (points[1:-1] != _SPACE) & ((points[:-2] != _SPACE) | (points[2:] != _SPACE))
-    at = np.flatnonzero(inside)
+    at = np.flatnonzero(points[1:-1] != _SPACE)
     return keys[at], np.repeat(np.arange(len(texts)), [len(t) for t in lower])[at]
 
 

@@ -34,6 +34,14 @@ def test_more_languages_than_bits_in_a_byte_and_odd_texts(spark):
     assert identify_language(docs.limit(0), model).count() == 0
 
 
+def test_words_of_one_letter_are_text(spark):
+    train = spark.createDataFrame([("a dog and a cat " * 20, "en"), ("el perro y el gato y " * 20, "es")], "text string, lang string")
+    docs = spark.createDataFrame([("A.",), ("y",), ("1 y 2",), ("ж",), ("1.",)], "text string")
+    got = [r.identified for r in identify_language(docs, fit_languages(train)).collect()]
+    assert [g.language for g in got[:3]] == ["en", "es", "es"] and all(g.score > 0 for g in got[:3])
+    assert got[3].language in ("en", "es") and got[4].language == "und"
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = fit_languages(spark.createDataFrame([], "text string, lang string"))
