@@ -1,7 +1,8 @@
 """Document fingerprints from spot signatures.
 
 A signature is a very common word (an anchor) with the next content words after it, so it
-stands in running prose and hardly ever in menus, tables and other frames around it.  The
+stands in running prose and hardly ever in menus, tables and other frames around it.  Where no anchor
+comes for long, as in tables and in other languages, every word begins a signature.  The
 set of a document's signatures is its fingerprint: it doesn't change when the corpus does,
 and two of them are compared by the share of signatures that they have in common.
 """
@@ -22,6 +23,7 @@ from glossator.llm.text_rows import read_table
 from glossator.session import ship_package
 
 CHAIN = 2
+QUIET = 8  # content words after an anchor that begin no signature
 LEAST_LIKENESS = 0.02
 
 # Anchors: the commonest words of English, German, French and Spanish.  They are never content words.
@@ -37,19 +39,25 @@ _WORD = re.compile(r"\w+")
 def signatures(text: str | None, chain: int = CHAIN) -> np.ndarray:
     """Sorted distinct signatures of a text as 64-bit hashes.
 
-    A text without an anchor that ``chain`` content words follow has one signature, made
-    of all its text, so that only equal texts of this kind are alike; a null text counts
-    as empty.
+    An anchor begins one, with the next ``chain`` content words, and so does a content word
+    without an anchor among the ``QUIET`` words before it.  That depends on the words around
+    only, so a part that two texts share gives both the same signatures.  Texts with too few
+    content words have chains of all their words, and those too short for that one signature
+    made of the whole text; a null text counts as empty.
     """
     words = _WORD.findall((text or "").lower())
     content = [w for w in words if w not in ANCHORS]
-    found, passed = set(), 0
+    found, passed, quiet = set(), 0, QUIET
     for w in words:
-        if w not in ANCHORS:
+        if w in ANCHORS:
+            quiet = 0
+        else:
             passed += 1
-        elif passed + chain <= len(content):
+            quiet += 1
+        if (not quiet or quiet > QUIET) and passed + chain <= len(content):
             found.add(" ".join((w, *content[passed:passed + chain])))
-    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, found or {text or ""}), np.uint64))
+    found = found or {" ".join(words[i:i + chain + 1]) for i in range(len(words) - chain)} or {text or ""}
+    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64))
 
 
 def length_class(size: int, least: float = LEAST_LIKENESS) -> int:

@@ -29,6 +29,15 @@ def test_signatures():
     assert likeness(signatures("!!"), signatures("??")) == 0 and likeness(signatures(None), signatures("")) == 1
 
 
+@pytest.mark.parametrize("text", [
+    " ".join(f"cell{i}" for i in range(60)), "red green blue black white grey", "word " * 40, "the fox " + " ".join(f"cell{i}" for i in range(60)),
+    "Każdy człowiek ma prawo do życia, wolności i bezpieczeństwa swojej osoby"])
+def test_texts_without_anchors_are_like_their_edited_texts(text):
+    prose = "The quick fox is at the lazy dog and the old cat sleeps in a warm house. " * 9
+    assert likeness(signatures(text), signatures(edited_text(text, prose))) > 0
+    assert likeness(signatures(text), signatures(prose)) == 0
+
+
 @pytest.mark.parametrize("sizes", [(1, 1), (1, 60), (10, 400), (300, 310), (100, 4000)])
 def test_pruning_never_loses_a_likeness(sizes):
     a, b = (np.arange(n, dtype=np.uint64) for n in sizes)
