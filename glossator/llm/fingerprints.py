@@ -65,15 +65,20 @@ def length_class(size: int, least: float = LEAST_LIKENESS) -> int:
     return int(np.log(size) / -np.log(least))
 
 
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two sorted sets."""
+    both = np.concatenate([a, b])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared / (len(both) - shared)
+
+
 def likeness(a: np.ndarray, b: np.ndarray, least: float = LEAST_LIKENESS) -> float:
-    """Jaccard similarity of two sorted sets; 0 without a comparison if their sizes rule out ``least``."""
+    """Jaccard similarity for searches among many sets; 0 without a comparison if their sizes rule out ``least``."""
     small, large = sorted((len(a), len(b)))
     if small < least * large or length_class(large, least) - length_class(small, least) > 1:
         return 0.0
-    both = np.concatenate([a, b])
-    both.sort()
-    shared = int((both[1:] == both[:-1]).sum())
-    return shared / (small + large - shared)
+    return jaccard(a, b)
 
 
 def digest(found: np.ndarray) -> str:
@@ -141,7 +146,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                     edited = edited_text(last[1], row[1])
                     marks = signatures(edited)
                     out.append((None if pd.isna(last[0]) else int(last[0]), len(last[1]), hashlib.sha256(edited.encode()).hexdigest(),
-                                digest(last[4]), digest(marks), likeness(last[4], marks), likeness(last[4], row[4]), len(last[4])))
+                                digest(last[4]), digest(marks), jaccard(last[4], marks), jaccard(last[4], row[4]), len(last[4])))
                 last = row
             frame = pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                                                "near_edited", "near_next", "n_signatures"])

@@ -15,8 +15,7 @@ def expected(rows):
         text, following = text or "", following or ""
         edited = edited_text(text, following)
         sets = [set(signatures(t).tolist()) for t in (text, edited, following)]
-        near = [len(sets[0] & s) / len(sets[0] | s) if min(map(len, (s, sets[0]))) >= 0.02 * max(map(len, (s, sets[0]))) else 0.0
-                for s in sets[1:]]
+        near = [len(sets[0] & s) / len(sets[0] | s) for s in sets[1:]]
         out[i] = (len(text), hashlib.sha256(edited.encode()).hexdigest(), *near)
     return out
 
@@ -65,3 +64,9 @@ def test_odd_rows(spark):
     assert len(got[7]) == 2 and {v[3] for v in got[7]} == {0.0, 1.0}
     for n in (0, 1):
         assert compare_with_edits(docs.limit(n)).count() == n
+
+
+def test_small_likenesses_are_exact(spark):
+    short, long = "the quick fox", "the quick fox " + " ".join(f"the left{i} right{i}" for i in range(99))
+    rows = compare_with_edits(spark.createDataFrame([(1, short), (2, long)], "doc_id long, text string")).collect()
+    assert [r.near_next for r in rows] == [1 / 100] * 2
