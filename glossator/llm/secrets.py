@@ -1,8 +1,8 @@
 """Secrets in texts: fixed patterns, and literals assigned to names that sound secret.
 
 A small lexer reads source code and configuration: assignments (``name = "literal"``,
-``name: literal``, ``"name": "literal"``, ``export NAME=literal``) become pairs of a name
-and a literal, and names that are assigned another name get its literal.  A literal is
+``name: literal``, ``"name": "literal"``, ``export NAME=literal``, ``name: type = "literal"``)
+become pairs of a name and a literal, and names that are assigned another name get its literal.  A literal is
 reported if the names it reaches and its own look make it a likely secret.
 """
 
@@ -27,9 +27,16 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name (maybe quoted, dotted or with dashes), then = or : and a quoted literal, a bare value or another name
+# One type, maybe with parameters: str, &'static str, std::string, Optional[str], string[]
+_TYPE = (r"""(?:[&*?]|'[a-z_]+\x20|mut\x20)*+[A-Za-z_.]++(?:::[A-Za-z_]++)*+[0-9]{0,2}+(?![A-Za-z0-9_])"""
+         r"""(?:\[[^=\n]{0,80}\]|<[^=\n]{0,80}>)?[?!]?""")
+# name (maybe quoted, dotted or with dashes), maybe its type (after a colon, or as in Go and C),
+# then = or : and a quoted literal, a bare value or another name
 _PAIR = re.compile(
-    r"""(?<![A-Za-z0-9_.$-])["']?(?P<name>[A-Za-z_$][A-Za-z0-9_.$-]*+)["']?[\x20\t]*+(?::=|=>|[:=])(?![=/])[\x20\t]*+"""
+    r"""(?<![A-Za-z0-9_.$-])["']?(?P<name>[A-Za-z_$][A-Za-z0-9_.$-]*+)["']?[\x20\t]*+"""
+    rf"""(?:(?:[?!]?:[\x20\t]*+(?P<type>{_TYPE}(?:[\x20\t]*+\|[\x20\t]*+{_TYPE})*+)|(?<=[\x20\t])\*?string|\[[A-Za-z0-9_]*+\])"""
+    r"""(?:[\x20\t]++(?==(?![=>]))|(?==["'][^\s"',;:.)\]}])))?"""
+    r"""(?::=|=>|[:=])(?![=/])[\x20\t]*+"""
     r"""(?:"(?P<double>[^"\n]*+)"|'(?P<single>[^'\n]*+)'|(?P<bare>\$\{[A-Za-z0-9_.]+\}|[^\s"',;#(){}\[\]]++))""", re.A)
 _IDENTIFIER = re.compile(r"[$]?[{]?[A-Za-z_][A-Za-z0-9_.]*[}]?", re.A)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
@@ -40,6 +47,7 @@ NAME_SCORES = {"password": 0.8, "passwd": 0.8, "passphrase": 0.8, "pwd": 0.7, "s
                "private key": 0.8, "api key": 0.8, "access key": 0.7, "encryption key": 0.8, "signing key": 0.8, "client id": 0.2}
 _PLACEHOLDER = re.compile(r"(?i)^(?:true|false|null|none|changeme|example|todo|x+|\*+|\.+|<.*>|your[-_ ].*|[$%]?\{.*\}?)$")
 MIN_LITERAL = 6
+PHRASE_NAME = 0.7  # least score of a name whose literal may have spaces
 
 
 def name_score(name: str) -> float:
@@ -50,7 +58,7 @@ def name_score(name: str) -> float:
 
 def literal_score(literal: str) -> float:
     """How much a literal looks random, from 0 (a word or placeholder) to 0.4."""
-    if len(literal) < MIN_LITERAL or _PLACEHOLDER.match(literal) or " " in literal.strip():
+    if len(literal) < MIN_LITERAL or _PLACEHOLDER.match(literal):
         return 0.0
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
     kinds = sum(bool(re.search(p, literal)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
@@ -60,7 +68,8 @@ def literal_score(literal: str) -> float:
 def assigned_literals(text: str) -> Iterator[tuple[int, int, float]]:
     """Place and score of each literal that an assignment binds, directly or through other names.
 
-    A literal has the score of the most telling name that it reaches plus its own.
+    A literal has the score of the most telling name that it reaches plus its own.  One with
+    spaces is mostly prose, so it only counts if that name is a strong one.
     """
     literals: list[tuple[int, int, str]] = []
     names: list[float] = []
@@ -74,9 +83,10 @@ def assigned_literals(text: str) -> Iterator[tuple[int, int, float]]:
             literals.append((m.start(kind), m.end(kind), value))
             names.append(0.0)
         bound[name] = other
-        names[other] = max(names[other], name_score(name))
+        # "Note: password = ..." reads like a name with its type
+        names[other] = max(names[other], name_score(name), name_score(m["type"] or ""))
     for (start, end, value), score in zip(literals, names):
-        own = literal_score(value) if score else 0.0
+        own = literal_score(value) if score >= PHRASE_NAME or score and " " not in value.strip() else 0.0
         if own:
             yield start, end, score + own
 
