@@ -114,8 +114,12 @@ def nest_by_interval(mentions: DataFrame, spans: DataFrame, spark: SparkSession,
 
 def flag_ignored_entities(entities: DataFrame, mentions: DataFrame, spans: DataFrame,
                           nesting: DataFrame) -> DataFrame:
-    """``dropped`` (no attribute but wikidata), ``excused`` (nested or adjective/descriptor only), or ``scored``."""
-    attrs = attribute_rows(entities).filter(~F.col("raw_name").isin(*DROPPED_ATTRIBUTES)).groupBy(
+    """``dropped`` (no attribute but wikidata and descriptors), ``excused``, or ``scored``.
+
+    Excused are entities whose mentions all lie inside others, or each consist of
+    adjectives of places only or of descriptors only.
+    """
+    attrs = attribute_rows(entities).filter(~F.col("raw_name").isin(*DROPPED_ATTRIBUTES) & ~F.col("raw_name").rlike("descr(iptor)?$")).groupBy(
         "entity_id").agg(F.count("*").alias("n_attrs"))
     mem = entities.select("entity_id", "doc_id", F.explode("member_ids").alias("mention_id"))
     m = mentions.select("mention_id", "doc_id", "span_ids")
@@ -130,12 +134,11 @@ def flag_ignored_entities(entities: DataFrame, mentions: DataFrame, spans: DataF
         nested, "mention_id", "left")
     per_entity = pm.groupBy("entity_id").agg(
         F.bool_and(F.coalesce("nested", F.lit(False))).alias("all_nested"),
-        F.bool_and(F.coalesce("geo_only", F.lit(False))).alias("all_geo"),
-        F.bool_and(F.coalesce("descr_only", F.lit(False))).alias("all_descr"))
+        F.bool_and(F.coalesce(F.col("geo_only") | F.col("descr_only"), F.lit(False))).alias("all_unnamed"))
     e = entities.select("entity_id", "doc_id").join(attrs, "entity_id", "left").join(per_entity, "entity_id", "left")
     status = (
         F.when(F.coalesce("n_attrs", F.lit(0)) == 0, F.lit("dropped"))
-        .when(F.coalesce(F.col("all_nested") | F.col("all_geo") | F.col("all_descr"), F.lit(False)),
+        .when(F.coalesce(F.col("all_nested") | F.col("all_unnamed"), F.lit(False)),
               F.lit("excused"))
         .otherwise(F.lit("scored"))
     )

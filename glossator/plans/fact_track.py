@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glossator.functions.metrics import with_labels, with_prf
-from glossator.functions.text import full_normalize, light_normalize
+from glossator.functions.text import safe_normalize
 from glossator.operators import entities as E
 from glossator.operators import facts as FA
 from glossator.operators import mentions as M
@@ -78,11 +78,15 @@ class FactTrack:
         ext = M.mention_extents(mtoks, self.tokens, c.docs)
         mem = c.entities.select("entity_id", F.explode("member_ids").alias("mention_id"))
         texts = mem.join(ext.select("mention_id", "token_text", "surface"), "mention_id")
-        from_mentions = texts.select("entity_id", full_normalize(F.col("token_text")).alias("alias")).unionByName(
-            texts.filter(F.col("surface").isNotNull()).select("entity_id", light_normalize(F.col("surface")).alias("alias")))
+        from_mentions = texts.select("entity_id", safe_normalize(F.col("token_text")).alias("alias")).unionByName(
+            texts.filter(F.col("surface").isNotNull()).select("entity_id", safe_normalize(F.col("surface")).alias("alias")))
         persons = E.person_name_variants(self.slots, self.resolved).select("entity_id", F.col("variant").alias("alias"))
-        others = self.slots.join(self.resolved.filter(F.col("tag") != "per").select("entity_id"), "entity_id").filter(
-            F.col("slot_name") == "name").select("entity_id", F.explode("values").alias("alias"))
+        names = self.slots.join(self.resolved.filter(F.col("tag") != "per").select("entity_id"), "entity_id")
+        quoted = E.quoted_name_variants(self.slots, self.resolved, c.entities, c.mentions, c.spans, self.tokens).join(
+            names.filter(F.col("slot_name") == "name").select("entity_id", "raw_name", "slot_name"), "entity_id").select(
+            "entity_id", "doc_id", "raw_name", "slot_name", F.col("quoted").alias("value"))
+        others = E.descriptor_variants(names, quoted).filter(F.col("slot_name") == "name").select(
+            "entity_id", F.col("variant").alias("alias"))
         return from_mentions.unionByName(persons).unionByName(others).filter(F.col("alias") != "").distinct()
 
     @cached_property
@@ -94,14 +98,10 @@ class FactTrack:
         ent = a.filter(F.col("kind") == "entity").join(
             self.entity_aliases.withColumnRenamed("entity_id", "ref_id"), "ref_id").select(
             "fact_id", "doc_id", "tag", "arg_ord", "role", F.col("alias").alias("accepted"))
-        sp = self.corpus.spans.select(F.col("span_id").alias("ref_id"), "doc_id",
-                                      light_normalize(F.array_join("token_texts", " ")).alias("accepted"))
-        spans = a.filter(F.col("kind") == "span").join(sp, ["ref_id", "doc_id"]).select(
-            "fact_id", "doc_id", "tag", "arg_ord", "role", "accepted")
         jobs = FA.expand_job_titles(a, self.corpus.job_titles).join(
             a.select("fact_id", "doc_id", "tag", "arg_ord", "role").distinct(), ["fact_id", "arg_ord"]).select(
             "fact_id", "doc_id", "tag", "arg_ord", "role", "accepted")
-        out = own.unionByName(ent).unionByName(spans).unionByName(jobs)
+        out = own.unionByName(ent).unionByName(jobs)
         if self.part_of:
             po = FA.expand_part_of(a, self.slots).join(
                 a.filter(F.col("role") == "where").select("fact_id", "doc_id", "tag", "arg_ord", "role").distinct(),
@@ -201,27 +201,26 @@ class FactTrack:
         """(system, doc_id, tag, tp_gold, tp_response, n_gold, n_response) for every answered group."""
         sk = ["system", "doc_id", "tag"]
         solved = self.solved.filter(F.col("row_type") == "totals").select(
-            *sk, "tp_gold", "tp_response", "n_gold", "n_response", "exact")
+            *sk, "tp_gold", "tp_response", "n_gold", "n_response")
         gsys = self.answered.select("system", "doc_id").join(self.gold_facts, "doc_id")
         ng = gsys.filter(~F.col("ignored")).groupBy(*sk).agg(F.count("*").alias("n_gold"))
         nr = self.response_facts.groupBy(*sk).agg(F.count("*").alias("n_response"))
         plain = ng.join(nr, sk, "full_outer").join(solved.select(*sk), sk, "left_anti").select(
             *sk, F.lit(0.0).alias("tp_gold"), F.lit(0.0).alias("tp_response"),
-            F.coalesce("n_gold", F.lit(0)).alias("n_gold"), F.coalesce("n_response", F.lit(0)).alias("n_response"),
-            F.lit(True).alias("exact"))
+            F.coalesce("n_gold", F.lit(0)).alias("n_gold"), F.coalesce("n_response", F.lit(0)).alias("n_response"))
         return solved.unionByName(plain)
 
     def corpus_metrics(self) -> DataFrame:
-        """Metrics per system and type; ``exact`` is false where a large group was matched only nearly as well as possible."""
+        """Metrics per system and type, and over all types."""
         c = self.counters()
-        sums = [*(F.sum(x).alias(x) for x in ("tp_gold", "tp_response", "n_gold", "n_response")), F.bool_and("exact").alias("exact")]
+        sums = [*(F.sum(x).alias(x) for x in ("tp_gold", "tp_response", "n_gold", "n_response"))]
         per = c.groupBy("system", "tag").agg(*sums)
         grid = with_labels(self.answered.select("system").distinct(), "tag", FA.SCORED_FACT_TYPES)
-        per = grid.join(per, ["system", "tag"], "left").fillna(0, ["tp_gold", "tp_response", "n_gold", "n_response"]).fillna(True, ["exact"])
+        per = grid.join(per, ["system", "tag"], "left").fillna(0, ["tp_gold", "tp_response", "n_gold", "n_response"])
         overall = per.groupBy("system").agg(*sums).withColumn("tag", F.lit(OVERALL))
         out = per.unionByName(overall).select(
             "system", "tag", F.col("tp_gold").cast("double"), F.col("tp_response").cast("double"),
-            F.col("n_gold").cast("bigint"), F.col("n_response").cast("bigint"), "exact")
+            F.col("n_gold").cast("bigint"), F.col("n_response").cast("bigint"))
         return with_prf(out)
 
 
@@ -260,11 +259,28 @@ def fact_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.candidates.join(t.docs, "doc_id").select("system", "doc_name", "tag", "fact_id", "fact_ord")
 
 
+def align_fact_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arguments that gold facts and similar answer facts share, and those that only one side has.
+
+    One row per argument of an answer fact with the first gold argument that it matches, or
+    null, and one per gold argument that no argument of the answer fact matches.
+    """
+    t = FactTrack(spark, data_dir)
+    pair = ["system", "doc_id", "tag", "fact_id", "fact_ord"]
+    answered = t.candidates.join(t.responses.select("system", "doc_id", "tag", "fact_ord", F.col("arg_ord").alias("r_arg"), "role"),
+                                 ["system", "doc_id", "tag", "fact_ord"]).join(t.arg_links.drop("role"), [*pair, "r_arg"], "left")
+    answered = materialize(answered.select(*pair, "g_arg", "r_arg", "role"), "fact_arguments")
+    missed = t.candidates.join(t.gold_args.select("fact_id", F.col("arg_ord").alias("g_arg"), "role"), "fact_id").join(
+        answered.filter("g_arg is not null"), [*pair, "g_arg"], "left_anti").withColumn("r_arg", F.lit(None).cast("int"))
+    return answered.unionByName(missed.select(answered.columns)).select(
+        "system", "fact_id", "fact_ord", F.col("g_arg").alias("gold_arg_ord"), F.col("r_arg").alias("response_arg_ord"), "role")
+
+
 def match_many_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answer fact's gold fact (or none) in the best-F1 assignment, easy mode."""
     t = FactTrack(spark, data_dir)
     a = t.solved.filter(F.col("row_type") == "assign")
-    return a.join(t.docs, "doc_id").select("system", "doc_name", "tag", "fact_ord", "fact_id", "exact")
+    return a.join(t.docs, "doc_id").select("system", "doc_name", "tag", "fact_ord", "fact_id")
 
 
 def score_fact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +289,7 @@ def score_fact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     cl = t.solved.filter(F.col("row_type") == "cluster")
     return cl.join(t.docs, "doc_id").select("system", "doc_name", "tag", "fact_id", "n_responses",
                                             F.col("a").alias("arg_quality"), F.col("i").alias("ident_quality"),
-                                            "quality", "exact")
+                                            "quality")
 
 
 def score_facts(spark: SparkSession, data_dir: str) -> DataFrame:

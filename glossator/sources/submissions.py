@@ -200,17 +200,26 @@ def first_errors(lines: DataFrame) -> DataFrame:
 
 def response_blocks(lines: DataFrame, track: int) -> DataFrame:
     """Every block of the loaded files of track 2 or 3, also those with a type line only: ``system, doc_name, ord, tag``."""
-    first = _block_records(lines, track).filter(F.col("in_block") == 0)
-    bad_files = (entity_responses if track == 2 else fact_responses)(lines)[1]
+    first = _loaded_blocks(lines, track)[0].filter(F.col("in_block") == 0)
     tag = F.btrim(F.lower(F.col("text")), F.lit(TYPE_LINE_STRIP))
-    return first.join(bad_files, VERSION_KEY, "left_anti").select(
+    return first.select(
         "system", "doc_name", F.col("block").cast("int").alias("ord"),
         F.when((tag == "locorg") & F.lit(track == 2), F.lit("loc")).otherwise(tag).alias("tag"))
 
 
-def _block_records(lines: DataFrame, track: int) -> DataFrame:
-    b = with_blocks(current_lines(lines, track=track)).filter(~F.col("blank"))
-    return b
+def _loaded_blocks(lines: DataFrame, track: int) -> tuple[DataFrame, DataFrame]:
+    """Lines of the blocks before each file's first bad one, and the first bad line of each file.
+
+    After a block's type line, a line must hold a colon, on track 3 exactly one.
+    """
+    rows = with_blocks(current_lines(lines, track=track)).filter(~F.col("blank"))
+    colons = F.length("text") - F.length(F.translate("text", ":", ""))
+    bad = (F.col("in_block") > 0) & ((colons == 0) if track == 2 else (colons != 1))
+    errors = rows.filter(bad).groupBy(*VERSION_KEY).agg(F.min(F.struct("line_no", "line", "block")).alias("first")).select(
+        *VERSION_KEY, "first.*")
+    firsts = errors.select(*VERSION_KEY, F.col("block").alias("bad_block"))
+    kept = rows.join(firsts, VERSION_KEY, "left").filter(F.col("bad_block").isNull() | (F.col("block") < F.col("bad_block")))
+    return kept.drop("bad_block"), errors.select("system", "doc_name", "submitted_at", "line_no", "line")
 
 
 def entity_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -220,18 +229,18 @@ def entity_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     0-based rank of the line in its block (the type line is rank 0).
 
     The block's first line names the type (``locorg`` counts as ``loc``); each later
-    line splits at its first colon into a name and a fully normalised value.  A line
-    without a colon makes the whole file an error.
+    line splits at its first colon into a name and a fully normalised value.  From the
+    first block with a line without a colon on, a file isn't loaded; the second table
+    holds that line.
     """
-    b = _block_records(lines, 2)
+    b, errors = _loaded_blocks(lines, 2)
     w = Window.partitionBy(*VERSION_KEY, "block")
     typed = b.withColumn(
         "type_line", F.first(F.when(F.col("in_block") == 0, F.col("text")), ignorenulls=True).over(w)
     )
     attrs = typed.filter(F.col("in_block") > 0).withColumn("colon", F.instr(F.col("text"), ":"))
-    bad_files = attrs.filter(F.col("colon") == 0).select(*VERSION_KEY).distinct()
     tag = F.btrim(F.lower(F.col("type_line")), F.lit(TYPE_LINE_STRIP))
-    rows = attrs.join(bad_files, VERSION_KEY, "left_anti").select(
+    rows = attrs.select(
         "system",
         "doc_name",
         F.col("block").cast("int").alias("ent_ord"),
@@ -240,7 +249,7 @@ def entity_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lower(F.trim(F.substring_index(F.col("text"), ":", 1))).alias("name"),
         full_normalize(F.expr("substr(text, colon + 1)")).alias("value"),
     )
-    return rows, bad_files
+    return rows, errors
 
 
 def fact_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -249,23 +258,23 @@ def fact_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``fact_ord`` is the block rank and ``arg_ord`` the line rank in the block
     (the type line is rank 0), both 0-based.
 
-    Every line after the type line must hold exactly one colon, else the whole
-    file is an error.
+    Every line after the type line must hold exactly one colon.  From the first block
+    with another line on, a file isn't loaded; the second table holds that line.
     """
-    b = _block_records(lines, 3)
+    b, errors = _loaded_blocks(lines, 3)
     w = Window.partitionBy(*VERSION_KEY, "block")
     typed = b.withColumn(
         "type_line", F.first(F.when(F.col("in_block") == 0, F.col("text")), ignorenulls=True).over(w)
     )
     args = typed.filter(F.col("in_block") > 0).withColumn("parts", F.split(F.col("text"), ":", -1))
-    bad_files = args.filter(F.size("parts") != 2).select(*VERSION_KEY).distinct()
-    rows = args.join(bad_files, VERSION_KEY, "left_anti").select(
+    role = full_normalize(F.col("parts")[0])
+    rows = args.select(
         "system",
         "doc_name",
         F.col("block").cast("int").alias("fact_ord"),
         F.lower(F.btrim(F.col("type_line"), F.lit(TYPE_LINE_STRIP))).alias("tag"),
         F.col("in_block").cast("int").alias("arg_ord"),
-        full_normalize(F.col("parts")[0]).alias("role"),
+        F.when(role == "job", "position").otherwise(role).alias("role"),
         full_normalize(F.col("parts")[1]).alias("value"),
     )
-    return rows, bad_files
+    return rows, errors

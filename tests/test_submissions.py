@@ -56,6 +56,17 @@ def test_entity_and_fact_blocks(spark):
     assert [(r["tag"], r["role"], r["value"]) for r in facts.collect()] == [("meeting", "participant", "ann")]
 
 
+def test_blocks_before_a_bad_line_stay(spark):
+    rows = [(n, "s", track, "book_3", n % 100, text, T0, T0) for track, base, texts in (
+        (2, 100, ["PER", "firstname: Ann", "", "ORG:", "name: Acme", "no colon", "", "LOC", "name: X"]),
+        (3, 200, ["Deal:", "Job: boss", "", "Meeting", "who: a: b", "", "Deal", "type: x"])) for n, text in enumerate(texts, base + 1)]
+    ents, bad = S.entity_responses(lines(spark, rows))
+    assert [(r["ent_ord"], r["value"]) for r in ents.collect()] == [(0, "ann")] and [r["line_no"] for r in bad.collect()] == [6]
+    facts, bad = S.fact_responses(lines(spark, rows))
+    assert [(r["role"], r["value"]) for r in facts.collect()] == [("position", "boss")] and [r["line_no"] for r in bad.collect()] == [5]
+    assert [r["tag"] for r in S.response_blocks(lines(spark, rows), 3).collect()] == ["deal"]
+
+
 def test_stored_records_are_replaced_not_appended(spark):
     import tempfile
 
