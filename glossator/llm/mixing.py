@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glossator.llm.text_rows import read_table
+from glossator.llm.text_rows import columns_of, free_name, read_table
 from glossator.session import materialize, ship_package
 
 WEIGHTS = (5, 2, 1)
@@ -145,9 +145,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text", "source")
     rows = sized_documents(docs.select("doc_id", "text", "source", key.alias("_key")))
     whole = rows.groupBy("doc_id", "_key", "source", "source_size", "target").agg(F.sum("size").alias("size"))
-    copies = mix(whole).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("_key").alias("_mixed"), "copies")
-    taken = docs.withColumn("_key", key).join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_mixed")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    number, mixed, copies, copy = (free_name(docs, n) for n in ("_id", "_mixed", "_copies", "_copy"))
+    taken = mix(whole).where("copies > 0").select(F.col("doc_id").alias(number), F.col("_key").alias(mixed), F.col("copies").cast("int").alias(copies))
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col(number)) & (key == F.col(mixed))).withColumn(
+        copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(columns_of(docs))
 
 
 def mixed_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glossator.llm.text_rows import read_table
+from glossator.llm.text_rows import columns_of, free_name, read_table
 from glossator.operators.components import connected_components
 from glossator.session import materialize, ship_package
 
@@ -160,11 +160,13 @@ def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: i
 
     All columns stay.  Of rows that share that id, one stays as well.
     """
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "_key": F.xxhash64("text")})
-    first = near_duplicate_groups(keyed, size, max_bits, ("doc_id", "_id", "_key")).groupBy("root").agg(
-        F.min(F.struct("_id", "_key")).alias("first")).select("first.*")
-    same = Window.partitionBy("_id", "_key").orderBy("_key")
-    return keyed.join(first, ["_id", "_key"]).withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns)
+    number, key, copy = (free_name(docs, n) for n in ("_id", "_key", "_copy"))
+    keyed = docs.withColumns({number: F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), key: F.xxhash64("text")})
+    rows = keyed.select("doc_id", "text", F.col(number).alias("number"), F.col(key).alias("key"))
+    first = near_duplicate_groups(rows, size, max_bits, ("doc_id", "number", "key")).groupBy("root").agg(
+        F.min(F.struct("number", "key")).alias("first")).select(F.col("first.number").alias(number), F.col("first.key").alias(key))
+    same = Window.partitionBy(number, key).orderBy(key)
+    return keyed.join(first, [number, key]).withColumn(copy, F.row_number().over(same)).where(F.col(copy) == 1).select(columns_of(docs))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,3 +25,16 @@ def count_kind(spans: Column, kind: str) -> Column:
 def id_remainder(modulus: int) -> Column:
     """Fold number of a document: the CRC-32 of its id written as text, modulo ``modulus``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def columns_of(docs: DataFrame) -> list[Column]:
+    """All columns of a table, whatever characters their names hold."""
+    return [F.col(f"`{c}`") for c in docs.columns]

@@ -1,10 +1,11 @@
 """Derived WARC records: what they keep of their source, and a round trip through the file format."""
 
 import json
+import time
 
 import pytest
 
-from glossator.llm.warc import derive_records, digest, page_text
+from glossator.llm.warc import Page, derive_records, digest, page_text
 
 PAGE = """<html><head><title>A &amp; B</title><style>p{}</style></head><body><script>var t="</p>";</script>
 <p>One <b>two</b><br>three &lt;x&gt;</p><a title="a > b" href="/x?a=1&amp;b=2">link</a><!-- no --></body></html>"""
@@ -60,3 +61,20 @@ def test_text_of_odd_markup(markup, text):
     ("<p>a<noscript>b<template>c", "abc"), ("<noscript>" * 50_000 + "z", "z"), ("<head><title>" * 50_000 + "z", "z")])
 def test_elements_without_end_tags_keep_the_text_after_them(markup, text):
     assert page_text(markup) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<title", "<title>", "<a \"", "<b \">\" ", "<!", "<script", "<a href='", "</", "<noscript>", "<!-- ", "<template", "&lt"])
+def test_long_broken_pages_take_linear_time(part):
+    started = time.process_time()
+    Page(part * (5_000_000 // len(part)))
+    assert time.process_time() - started < 30
+
+
+def test_bodies_are_read_by_their_type(spark):
+    def message(kind, body):
+        return f"HTTP/1.1 200 OK\r\n{f'content-type: {kind}' if kind else 'X: y'}\r\n\r\n{body}"
+
+    bodies = {"application/json; charset=utf-8": '{"a": "<b>x</b>"}', "text/plain": "1 <2> 3", "image/png": "\x89PNG<p>x", "TEXT/HTML": "<p>x", None: "<p>x"}
+    rows = derive_records(_responses(spark, [(f"r{i}", "u", "d", None, message(*b), 1) for i, b in enumerate(bodies.items())])).collect()
+    got = [read_record(r.record)[1] for r in sorted(rows, key=lambda r: r.refers_to) if r.warc_type == "conversion"]
+    assert got == ['{"a": "<b>x</b>"}', "1 <2> 3", "", "x", "x"]
