@@ -12,14 +12,15 @@ from glossator.llm.packing import TOKENIZER_FILE, encoded_pieces, pack
 from glossator.llm.quality import fit_quality, score_quality
 from glossator.llm.secrets import redact_secrets
 from glossator.llm.simhash import drop_near_duplicates
-from glossator.llm.text_rows import read_table
+from glossator.llm.text_rows import columns_of, free_name, read_table
 from glossator.session import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, which are fitted on the labels of the folder."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model, out="_quality").where("_quality.kept").select(docs.columns)
+    quality = free_name(docs, "_quality")
+    return score_quality(docs, model, out=quality).where(F.col(quality)["kept"]).select(columns_of(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
