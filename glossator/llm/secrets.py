@@ -2,8 +2,10 @@
 
 A small lexer reads source code and configuration: assignments (``name = "literal"``,
 ``name: literal``, ``"name": "literal"``, ``export NAME=literal``, ``name: type = "literal"``)
-become pairs of a name and a literal, and names that are assigned another name get its literal.  A literal is
-reported if the names it reaches and its own look make it a likely secret.
+become pairs of a name and a literal, and names that are assigned another name get its literal.  Literals joined
+by ``+`` or written side by side count as one.  Elements (``<name>literal</name>``) and attributes
+(``key="name" value="literal"``) of XML give pairs too.  A literal is reported if the names it reaches and its own
+look make it a likely secret.  Private keys are found by their first and last lines.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from glossator.llm.text_rows import count_kind, read_table, spans_text
 from glossator.session import ship_package
 
-KINDS = ("assign", "access", "hex", "literal")
+KINDS = ("assign", "access", "hex", "literal", "private_key")
 BASE_KINDS = KINDS[:3]
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -37,7 +39,15 @@ _PAIR = re.compile(
     rf"""(?:(?:[?!]?:[\x20\t]*+(?P<type>{_TYPE}(?:[\x20\t]*+\|[\x20\t]*+{_TYPE})*+)|(?<=[\x20\t])\*?string|\[[A-Za-z0-9_]*+\])"""
     r"""(?:[\x20\t]++(?==(?![=>]))|(?==["'][^\s"',;:.)\]}])))?"""
     r"""(?::=|=>|[:=])(?![=/])[\x20\t]*+"""
-    r"""(?:"(?P<double>[^"\n]*+)"|'(?P<single>[^'\n]*+)'|(?P<bare>\$\{[A-Za-z0-9_.]+\}|[^\s"',;#(){}\[\]]++))""", re.A)
+    r"""(?:"{3}(?P<long>(?:(?!"{3}).){1,2000}+)"{3}|[rbuf]?"(?P<double>(?:[^"\\\n]|\\.)*+)"|[rbuf]?'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>\$\{[A-Za-z0-9_.]+\}|[^\s"',;#(){}\[\]]++))""", re.A)
+# a further literal that is added to the one before it
+_JOINED = re.compile(r"""\s{0,100}+[+.]?\s{0,100}+(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)')""")
+_ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][A-Za-z0-9_.:-]{0,80}+)>(?P<value>[^<>\n]{6,400}+)</", re.A)
+_ATTRIBUTES = re.compile(r"""\b(?:name|key|id)=["'](?P<name>[^"'\n]{1,80}+)["']\s{1,20}+value=(?:"(?P<double>[^"\n]{6,400}+)"|'(?P<single>[^'\n]{6,400}+)')""")
+_KEY_START = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----")
+_KEY_END = re.compile(r"-----END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----")
+_KEY_LINES = re.compile(r"(?:\s{0,4}+[A-Za-z0-9+/=]{16,}+)*+")
+_WORDS = re.compile(r"[A-Za-z_./-]+", re.A)
 _IDENTIFIER = re.compile(r"[$]?[{]?[A-Za-z_][A-Za-z0-9_.]*[}]?", re.A)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
@@ -65,6 +75,17 @@ def literal_score(literal: str) -> float:
     return 0.2 * min(1.0, entropy / 4) + 0.2 * (kinds - 1) / 3
 
 
+def bare_literal(text: str, start: int, end: int) -> bool:
+    """Whether a value without quotes is a literal; words alone are mostly code or prose.
+
+    A setting in a file is written without spaces and ends its line.
+    """
+    after = text[end:end + 1]
+    if after in ("(", "["):
+        return False
+    return text[start - 1] == "=" and after in ("", "\n", "\r") or not _WORDS.fullmatch(text, start, end)
+
+
 def assigned_literals(text: str) -> Iterator[tuple[int, int, float]]:
     """Place and score of each literal that an assignment binds, directly or through other names.
 
@@ -76,41 +97,67 @@ def assigned_literals(text: str) -> Iterator[tuple[int, int, float]]:
     bound: dict[str, int] = {}
     for m in _PAIR.finditer(text):
         kind, name = m.lastgroup, m["name"]
-        value = m[kind]
-        other = bound.get(value.strip("${}")) if kind == "bare" and _IDENTIFIER.fullmatch(value) else None
+        value, end = m[kind], m.end(kind)
+        if kind in ("double", "single"):
+            at = m.end()
+            while more := _JOINED.match(text, at):
+                value, end, at = value + more[more.lastindex], more.end(more.lastindex), more.end()
+        elif kind == "bare" and not bare_literal(text, m.start(kind), m.end(kind)):
+            value = ""
+        other = bound.get(m[kind].strip("${}")) if kind == "bare" and _IDENTIFIER.fullmatch(m[kind]) else None
         if other is None:
             other = len(literals)
-            literals.append((m.start(kind), m.end(kind), value))
+            literals.append((m.start(kind), end, value))
             names.append(0.0)
         bound[name] = other
         # "Note: password = ..." reads like a name with its type
         names[other] = max(names[other], name_score(name), name_score(m["type"] or ""))
+    for pattern in (_ELEMENT, _ATTRIBUTES) if "</" in text or "value=" in text else ():
+        for m in pattern.finditer(text):
+            literals.append((*m.span(m.lastgroup), m[m.lastgroup]))
+            names.append(name_score(m["name"]))
     for (start, end, value), score in zip(literals, names):
         own = literal_score(value) if score >= PHRASE_NAME or score and " " not in value.strip() else 0.0
         if own:
             yield start, end, score + own
 
 
+def likely_literal(text: str, m: re.Match) -> bool:
+    """Whether an assignment found by the fixed pattern binds a literal rather than code, prose or a placeholder."""
+    return not _PLACEHOLDER.match(m[2]) and (text[m.start(2) - 1] in "\"'" or bare_literal(text, *m.span(2)))
+
+
+def private_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Places of private keys; one without a last line ends with its lines of Base64."""
+    at, ended = 0, True
+    while start := _KEY_START.search(text, at):
+        end = _KEY_END.search(text, start.end()) if ended else None
+        ended = end is not None
+        at = end.end() if end else _KEY_LINES.match(text, start.end()).end()
+        yield start.start(), at
+
+
 def secret_spans(text: str | None, min_score: float = 0.8) -> list[tuple[int, str, int, float]]:
     """Spans of a whole text as (start, kind, end, score), by start and then kind; a null text has none."""
     if not text:
         return []
     found = []
-    if ":" in text or "=" in text:
-        found += [(m.start(), "assign", m.end(), 1.0) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    if ":" in text or "=" in text or "</" in text:
+        found += [(m.start(), "assign", m.end(), 1.0 if likely_literal(text, m) else 0.5) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
         found += [(start, "literal", end, min(1.0, s)) for start, end, s in assigned_literals(text) if s >= min_score]
     if "AKIA" in text:
         found += [(m.start(), "access", m.end(), 1.0) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
+    if "-----BEGIN" in text:
+        found += [(start, "private_key", end, 1.0) for start, end in private_keys(text)]
     found += [(m.start(), "hex", m.end(), 1.0) for m in _HEX.finditer(text)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-def redact(text: str, spans: list[tuple[int, str, int, float]], mark: str = "[secret]") -> str:
-    """The text with each run of overlapping spans replaced; an assignment keeps its name."""
+def redact(text: str, spans: list[tuple[int, str, int, float]], mark: str = "[secret]", min_score: float = 0.8) -> str:
+    """The text with each run of overlapping spans of at least ``min_score`` replaced; an assignment keeps its name."""
+    places = [(_ASSIGN.match(text, start).start(2) if kind == "assign" else start, end) for start, kind, end, score in spans if score >= min_score]
     out, done = [], 0
-    for start, kind, end, _ in spans:
-        if kind == "assign":
-            start = _ASSIGN.match(text, start).start(2)
+    for start, end in sorted(places):
         if end <= done:
             continue
         if start >= done:

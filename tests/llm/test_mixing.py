@@ -70,3 +70,9 @@ def test_word_count(spark):
     texts = [None, "", " ", "a", " a\tb\n\x0bc ", "a\xa0b \x1c"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert [r.n for r in docs.select(word_count(F.col("text")).alias("n")).collect()] == [0, 0, 0, 1, 3, 2]
+
+
+def test_columns_named_like_helpers_stay(spark):
+    rows = [(i, "five words in every text", "s", -i, f"k{i}", 7, "c", 1.5, 3) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id long, _key string, _copy int, `a.b` string, _mixed double, copies int")
+    assert {tuple(r) for r in mixed_documents(docs).collect()} == set(rows)

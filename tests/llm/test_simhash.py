@@ -100,3 +100,9 @@ def test_components_of_all_documents(spark, small_dir):
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in got.collect()} == {
         i: (f"{p:016x}", low[groups[p]]) for i, p in prints.items()}
     assert got.groupBy("component_id").count().filter(F.col("count") > 1).count() > 0
+
+
+def test_columns_named_like_helpers_stay(spark):
+    rows = [(i, f"the quick brown fox jumps over dog number {i // 2}", -i, f"k{i}", 7, "c", 1.5) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id long, _KEY string, _copy int, `a.b` string, root double")
+    assert sorted(tuple(r) for r in drop_near_duplicates(docs).collect()) == [r for r in rows if r[0] % 2 == 0]
