@@ -43,14 +43,16 @@ class MentionTrack:
     """Shared intermediate tables of track-1 scoring for one corpus folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, fold: bool = False, skip_failed: bool = True,
-                 answers: DataFrame | None = None):
+                 answers: DataFrame | None = None, lines: DataFrame | None = None):
         """``answers`` replaces the submitted lines with ready track-1 records
-        ``(system, doc_name, ord, tag, start, length)``, e.g. a model's output."""
+        ``(system, doc_name, ord, tag, start, length)``, e.g. a model's output;
+        ``lines`` replaces them with other lines."""
         self.spark = spark
         self.corpus = Corpus(spark, data_dir)
         self.fold = fold
         self.skip_failed = skip_failed
         self.answers = answers
+        self.lines = self.corpus.answer_lines if lines is None and answers is None else lines
 
     # ---- gold side -------------------------------------------------------
     @cached_property
@@ -106,7 +108,7 @@ class MentionTrack:
         if self.answers is not None:
             files = self.answers.select("system", "doc_name").distinct()
         else:
-            files = current_lines(self.corpus.answer_lines, track=1).select("system", "doc_name").distinct()
+            files = current_lines(self.lines, track=1).select("system", "doc_name").distinct()
         return files.join(self.docs.select("doc_id", "doc_name"), "doc_name")
 
     @cached_property
@@ -114,7 +116,7 @@ class MentionTrack:
         if self.answers is not None:
             recs = self.answers
         else:
-            recs, _ = mention_responses(self.corpus.answer_lines)
+            recs, _ = mention_responses(self.lines)
         recs = recs.withColumn("tag", M.fold_tag(F.col("tag"), self.fold))
         return materialize(recs.join(self.docs.select("doc_id", "doc_name"), "doc_name"))
 

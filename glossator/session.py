@@ -61,13 +61,16 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def scratch_exists(spark: SparkSession, df) -> bool:
     """Whether the files behind a reread table are still there."""
     files = df.inputFiles()
-    if not files:
-        return True
-    first = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(files[0])
-    return first.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(first)
+    return not files or path_exists(spark, files[0])
 
 
 def clear_scratch(spark: SparkSession) -> None:
