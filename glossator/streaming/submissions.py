@@ -17,12 +17,21 @@ from pyspark.sql import functions as F
 from glossator.session import scratch_path
 from glossator.sources.submissions import DEADLINE, deadline_literal
 
+# Keeps the state of a stream on the executors' disks, so that it may outgrow their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Every batch reads whole files, at least one and no more than this many bytes.
+BYTES_PER_BATCH = 1 << 30
+
+
 def line_stream(spark: SparkSession, folder: str, pattern: str = "answer_lines*.parquet",
-                files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``, oldest first."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+                bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Stream the Parquet files of ``folder`` whose names match ``pattern``, oldest first.
+
+    A match may also be a folder of Parquet files, as Spark writes a table.
+    """
+    path = f"{folder.rstrip('/')}/{pattern}"
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
+            .option("maxBytesPerTrigger", bytes_per_batch).parquet(path))
 
 
 def distinct_lines(stream: DataFrame) -> DataFrame:
@@ -43,8 +52,14 @@ def _run_to_table(df: DataFrame, spark: SparkSession, label: str, mode: str, sta
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id:09d}")
 
-    q = (df.writeStream.outputMode(mode).option("checkpointLocation", ckpt)
-         .foreachBatch(upsert).trigger(availableNow=True).start())
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, STATE_STORE)
+    try:  # a stream takes over the settings when it starts
+        q = (df.writeStream.outputMode(mode).option("checkpointLocation", ckpt)
+             .foreachBatch(upsert).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(setting, before)
     q.awaitTermination()
     return out
 
@@ -58,13 +73,14 @@ def _latest_state(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     return res.withColumn("rn", F.row_number().over(w)).filter("rn = 1").drop("rn", "batch")
 
 
-def hourly_submission_volume(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def hourly_submission_volume(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                             bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Lines, files and late lines per system, track and hour of receipt, read as a stream.
 
     The stream keeps a state row per (system, track, hour, file version) in update
     mode; the per-hour figures are a batch roll-up of that state table.
     """
-    lines = distinct_lines(line_stream(spark, data_dir))
+    lines = distinct_lines(line_stream(spark, data_dir, bytes_per_batch=bytes_per_batch))
     late = F.col("submitted_at") > deadline_literal(DEADLINE)
     keys = ["system", "track", "window_start", "doc_name", "submitted_at"]
     # truncate on epoch seconds, so the hour is the UTC hour whatever the session time zone
@@ -81,14 +97,14 @@ def hourly_submission_volume(spark: SparkSession, data_dir: str, state_dir: str
 
 
 def stream_submission_status(spark: SparkSession, data_dir: str, deadline: dt.datetime = DEADLINE,
-                             state_dir: str | None = None) -> DataFrame:
+                             state_dir: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Per system and track: documents, files, superseded and late files, current lines.
 
     The stream keeps one state row per file version ``(system, track, doc_name,
     submitted_at)`` with its distinct line count and last receipt time; the final
     per-track status is a batch aggregate over that state table.
     """
-    lines = distinct_lines(line_stream(spark, data_dir))
+    lines = distinct_lines(line_stream(spark, data_dir, bytes_per_batch=bytes_per_batch))
     files = lines.groupBy("system", "track", "doc_name", "submitted_at").agg(
         F.count("*").alias("n_lines"), F.max("received_at").alias("last_received"))
     out = _run_to_table(files, spark, "submission_status", "update", state_dir)

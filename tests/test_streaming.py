@@ -31,8 +31,8 @@ def split_into_arrivals(spark, src_dir):
 def test_status_matches_batch_and_survives_restart(spark, small_dir):
     folder = split_into_arrivals(spark, small_dir)
     state = tempfile.mkdtemp(prefix="glossator-state-")
-    first = {(r["system"], r["track"]): r for r in stream_submission_status(spark, folder, state_dir=state).collect()}
-    again = {(r["system"], r["track"]): r for r in stream_submission_status(spark, folder, state_dir=state).collect()}
+    first = {(r["system"], r["track"]): r for r in stream_submission_status(spark, folder, state_dir=state, bytes_per_batch=1).collect()}
+    again = {(r["system"], r["track"]): r for r in stream_submission_status(spark, folder, state_dir=state, bytes_per_batch=1).collect()}
     assert first == again
     files = ingest_submissions(Corpus(spark, small_dir).answer_lines)
     batch = files.groupBy("system", "track").agg(
@@ -48,7 +48,7 @@ def test_status_matches_batch_and_survives_restart(spark, small_dir):
 def test_hourly_volume_matches_batch(spark, small_dir):
     folder = split_into_arrivals(spark, small_dir)
     got = {(r["system"], r["track"], r["window_start"]): (r["n_lines"], r["n_files"], r["n_late"])
-           for r in hourly_submission_volume(spark, folder).collect()}
+           for r in hourly_submission_volume(spark, folder, bytes_per_batch=1).collect()}
     lines = Corpus(spark, small_dir).answer_lines.dropDuplicates(["line_id"])
     late = F.col("submitted_at") > F.lit(DEADLINE).cast("timestamp")
     want = {(r["system"], r["track"], r["w"]): (r["n"], r["f"], r["l"]) for r in lines.groupBy(
@@ -56,3 +56,12 @@ def test_hourly_volume_matches_batch(spark, small_dir):
         F.count("*").alias("n"), F.countDistinct("doc_name", "submitted_at").alias("f"),
         F.count_if(late).alias("l")).collect()}
     assert got == want
+
+
+def test_lines_in_a_folder_of_files_are_read(spark, small_dir):
+    """Spark writes a table as a folder, whose files have names of their own."""
+    folder = tempfile.mkdtemp(prefix="glossator-stream-")
+    lines = Corpus(spark, small_dir).answer_lines
+    lines.repartition(3).write.parquet(os.path.join(folder, "answer_lines.parquet"))
+    n_lines = lines.select("line_id").distinct().count()
+    assert hourly_submission_volume(spark, folder).agg(F.sum("n_lines")).first()[0] == n_lines
