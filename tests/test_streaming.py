@@ -65,3 +65,4 @@ def test_lines_in_a_folder_of_files_are_read(spark, small_dir):
     lines.repartition(3).write.parquet(os.path.join(folder, "answer_lines.parquet"))
     n_lines = lines.select("line_id").distinct().count()
     assert hourly_submission_volume(spark, folder).agg(F.sum("n_lines")).first()[0] == n_lines
+    assert sorted(stream_submission_status(spark, folder).collect()) == sorted(stream_submission_status(spark, small_dir).collect())
