@@ -109,3 +109,11 @@ def test_store_keeps_other_files_and_clears_what_is_corrected(spark):
         assert stored("quarantined_lines", "line_no") == [("book_1", None), ("book_2", None), ("book_3", None)]
         assert stored("files", "n_versions") == [("book_1", 1), ("book_2", 2), ("book_3", 1)]
         assert len(stored("lines")) == 4
+
+
+def test_lines_are_shuffled_once(spark, small_dir):
+    """Copies, versions and blocks are all found inside a file, so its lines are gathered one time."""
+    from glossator.sources.submissions import current_lines, with_blocks
+
+    plan = with_blocks(current_lines(spark.read.parquet(f"{small_dir}/answer_lines.parquet")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
