@@ -66,3 +66,14 @@ def test_error_profile_kinds(spark):
     root = write_corpus(spark, ["PER 0 7", "LOC 14 6", "PER 0 3", "ORG 8 5"])
     got = {r["category"]: r["n"] for r in mention_error_profile(spark, root).collect()}
     assert got == {"exact": 1, "type": 1, "boundary": 1, "type_and_boundary": 0, "spurious": 1, "missed": 0}
+
+
+def test_an_interval_of_several_systems_is_looked_up_once(spark):
+    from glossator.operators.mentions import interval_tokens
+
+    tokens = spark.createDataFrame([(i, 1, s, n, i == 7) for i, s, n, _ in TOKENS],
+                                   "token_id bigint, doc_id bigint, start int, length int, ignorable boolean")
+    answers = spark.createDataFrame([(s, 1, *at) for s in ("s1", "s2", "s3") for at in ((0, 7), (1, 6), (15, 400), (4, 0))],
+                                    "system string, doc_id bigint, start int, length int")
+    found = sorted((r.start, r.length, r.token_id) for r in interval_tokens(answers, tokens).collect())
+    assert found == [(0, 7, 1), (0, 7, 2), (1, 6, 2), (15, 400, 5), (15, 400, 6)]
