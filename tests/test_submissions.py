@@ -117,3 +117,15 @@ def test_lines_are_shuffled_once(spark, small_dir):
 
     plan = with_blocks(current_lines(spark.read.parquet(f"{small_dir}/answer_lines.parquet")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_lines_of_answer_files_are_sorted_once(spark):
+    from glossator.sources.submissions import mention_responses
+
+    lines = spark.createDataFrame([], "line_id bigint, system string, track int, doc_name string, line_no int, line string, "
+                                      "submitted_at timestamp, received_at timestamp").union(spark.sql(
+        "select id, 's', 1, 'd', int(id), 'per 1 2', timestamp'2019-03-01', timestamp'2019-03-01' from range(9)"))
+    records = mention_responses(lines)[0]
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == plan.count("Exchange hashpartitioning") == 1
+    assert records.count() == 9
