@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from glossator.plans.mention_track import score_mentions
+from glossator.plans.mention_track import MentionTrack, score_mentions, score_mentions_folded
 from glossator.plans.submission_jobs import strict_mention_prf
 
 T0 = dt.datetime(2019, 3, 1, tzinfo=dt.timezone.utc)
@@ -77,3 +77,14 @@ def test_an_interval_of_several_systems_is_looked_up_once(spark):
                                     "system string, doc_id bigint, start int, length int")
     found = sorted((r.start, r.length, r.token_id) for r in interval_tokens(answers, tokens).collect())
     assert found == [(0, 7, 1), (0, 7, 2), (1, 6, 2), (15, 400, 5), (15, 400, 6)]
+
+
+def test_folded_scoring_reuses_what_folding_leaves_alone(spark):
+    root = write_corpus(spark, ["PER 0 7", "LOCORG 14 6"])
+    plain = MentionTrack(spark, root)
+    folded = plain.folded()
+    assert folded.inside is plain.inside and folded.typed_responses is plain.typed_responses
+    assert {r["tag"] for r in plain.responses.collect()} == {"per", "locorg"}
+    assert {r["tag"] for r in folded.responses.collect()} == {"per", "loc"}
+    same = folded.corpus_metrics(folded.document_counters()).collect()
+    assert sorted(same) == sorted(score_mentions_folded(spark, root).collect())
