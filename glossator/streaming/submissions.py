@@ -19,6 +19,9 @@ from glossator.sources.submissions import DEADLINE, deadline_literal
 
 # Keeps the state of a stream on the executors' disks, so that it may outgrow their memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Every partition of a stream keeps a store for each of its two steps, with open files and threads of its own.
+# More partitions than this, or than keep all cores busy, only cost.
+STATE_PARTITIONS = 32
 # Every batch reads whole files, at least one and no more than this many bytes.
 BYTES_PER_BATCH = 1 << 30
 
@@ -52,14 +55,18 @@ def _run_to_table(df: DataFrame, spark: SparkSession, label: str, mode: str, sta
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id:09d}")
 
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, STATE_STORE)
+    most = max(STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+                "spark.sql.shuffle.partitions": min(most, int(spark.conf.get("spark.sql.shuffle.partitions")))}
+    before = {name: spark.conf.get(name) for name in settings}
     try:  # a stream takes over the settings when it starts
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         q = (df.writeStream.outputMode(mode).option("checkpointLocation", ckpt)
              .foreachBatch(upsert).trigger(availableNow=True).start())
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     q.awaitTermination()
     return out
 

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from glossator.sources.submissions import DEADLINE, ingest_submissions
-from glossator.streaming.submissions import hourly_submission_volume, stream_submission_status
+from glossator.streaming.submissions import STATE_PARTITIONS, hourly_submission_volume, stream_submission_status
 from glossator.tables import Corpus
 
 
@@ -66,3 +66,17 @@ def test_lines_in_a_folder_of_files_are_read(spark, small_dir):
     n_lines = lines.select("line_id").distinct().count()
     assert hourly_submission_volume(spark, folder).agg(F.sum("n_lines")).first()[0] == n_lines
     assert sorted(stream_submission_status(spark, folder).collect()) == sorted(stream_submission_status(spark, small_dir).collect())
+
+
+def test_state_lies_in_few_stores(spark, small_dir):
+    """Each partition of the state costs open files and threads, however little it holds."""
+    state = tempfile.mkdtemp(prefix="glossator-state-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        stream_submission_status(spark, small_dir, state_dir=state)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [name for name in os.listdir(f"{state}/submission_status-checkpoint/state/0") if name.isdigit()]
+    assert len(stores) == max(STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
